@@ -84,7 +84,7 @@ def status_semi_join(log: DataFrame, codes: DataFrame, status_col: str = "status
     and a NULL status matches nothing.
     """
     codes = codes.select("call_center", F.col("status").alias(status_col)).distinct()
-    return log.join(codes, ["call_center", status_col], "left_semi")
+    return log.join(codes, ["call_center", status_col], "left_semi").select(*log.columns)
 
 
 def human_answered_codes(system_statuses: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Several queries ship an independent SQL formulation of what they return,
 used by the test suite to check the Spark plan. The statements are templates
-with ``{name}`` parameters.
+with ``{name}`` parameters; other braces (as in regular expressions) are
+left alone.
 """
 
 from __future__ import annotations
@@ -13,4 +14,6 @@ from pathlib import Path
 def load_sql(module_file: str, name: str, **params: object) -> str:
     """Text of ``<name>.sql`` in the folder of ``module_file``, with parameters filled in."""
     text = (Path(module_file).parent / f"{name}.sql").read_text()
-    return text.format(**params) if params else text
+    for key, value in params.items():
+        text = text.replace("{" + key + "}", str(value))
+    return text
