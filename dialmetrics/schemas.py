@@ -34,7 +34,7 @@ _TYPES: dict[str, DataType] = {
 }
 
 
-def _struct(columns: str) -> StructType:
+def struct_of(columns: str) -> StructType:
     """Schema from ``"name type, name type"``; every column nullable."""
     fields = []
     for part in columns.split(","):
@@ -42,47 +42,47 @@ def _struct(columns: str) -> StructType:
         fields.append(StructField(name, _TYPES[type_name], True))
     return StructType(fields)
 
-CALL_LOG = _struct(
+CALL_LOG = struct_of(
     "call_center string, uniqueid string, lead_id bigint, campaign_id string, "
     "call_date timestamp_ntz, length_in_sec int, status string, phone_number string, "
     "user string, user_group string, term_reason string, alt_dial string, comments string"
 )
 
-AGENT_LOG = _struct(
+AGENT_LOG = struct_of(
     "call_center string, agent_log_id bigint, user string, server_ip string, "
     "event_time timestamp_ntz, lead_id bigint, campaign_id string, pause_sec int, "
     "wait_sec int, talk_sec int, dispo_sec int, dead_sec int, status string, "
     "sub_status string, user_group string"
 )
 
-DIALER_USERS = _struct(
+DIALER_USERS = struct_of(
     "call_center string, user string, full_name string, user_level int, "
     "user_group string, active string"
 )
 
-SYSTEM_STATUSES = _struct(
+SYSTEM_STATUSES = struct_of(
     "call_center string, status string, status_name string, selectable string, "
     "human_answered string, sale string, customer_contact string"
 )
 
-CAMPAIGN_STATUSES = _struct(
+CAMPAIGN_STATUSES = struct_of(
     "call_center string, campaign_id string, status string, status_name string, "
     "human_answered string, sale string"
 )
 
-REGISTRY = _struct(
+REGISTRY = struct_of(
     "pr string, server_ip string, activate_report string, live_date string, "
     "dialer_url string, portal_url string, changed string"
 )
 
-SHEET_HEADERS = _struct(
+SHEET_HEADERS = struct_of(
     "source string, exported_at timestamp, header array<string>"
 )
 
-REPORT_SHEETS = _struct("book string, title string, position int")
+REPORT_SHEETS = struct_of("book string, title string, position int")
 
 #: Column order and types of one scorecard row, as stored in history.
-SCORECARD = _struct(
+SCORECARD = struct_of(
     "call_center string, agent_id string, full_name string, total_calls bigint, "
     "human_answered_calls bigint, drop_calls bigint, booked_calls bigint, "
     "answering_machine_calls bigint, adc_calls bigint, average_wait_sec double, "
