@@ -8,7 +8,7 @@ are absent, and a NULL login matches nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmetrics.functions.text import MatchKey, exact_key
@@ -27,23 +27,21 @@ def accounts(dialer_users: DataFrame, key: MatchKey = exact_key) -> DataFrame:
     ``agent_id`` is the lowest stored spelling of the login within its key
     class (the login itself under exact matching) and ``accounts`` counts every
     account row of the login, all names and exact repeats included. A NULL
-    name is kept as a value. The input is a lookup with a few rows per agent,
-    so the window below never meets a large partition.
+    name is kept as a value. One aggregation per login does it all: a login
+    has a handful of account rows, so its set of names stays small.
     """
-    per_login = Window.partitionBy("call_center", "agent_key")
-    return (
+    per_login = (
         dialer_users.where(F.col("user").isNotNull())
-        .select("call_center", "user", "full_name", key(F.col("user")).alias("agent_key"))
-        .groupBy("call_center", "agent_key", "full_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("user").alias("spelling"))
-        .select(
-            "call_center",
-            "agent_key",
-            F.min("spelling").over(per_login).alias("agent_id"),
-            "full_name",
-            F.sum("rows").over(per_login).alias("accounts"),
+        .groupBy("call_center", key(F.col("user")).alias("agent_key"))
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.min("user").alias("agent_id"),
+            F.collect_set(F.struct("full_name")).alias("names"),
         )
     )
+    return per_login.select(
+        "call_center", "agent_key", "agent_id", F.explode("names").alias("name"), "accounts"
+    ).select("call_center", "agent_key", "agent_id", F.col("name.full_name").alias("full_name"), "accounts")
 
 
 def join_agent_names(activity: DataFrame, dialer_users: DataFrame) -> DataFrame:

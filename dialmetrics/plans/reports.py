@@ -169,8 +169,13 @@ def dialer_time_components(agent_log: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_agents(call_log: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct logins and leads per tenant and day (HyperLogLog++), exact row count."""
+def approx_active_agents(call_log: DataFrame, relative_error: float = 0.02) -> DataFrame:
+    """Estimated distinct logins and leads per tenant and day (HyperLogLog++), exact row count.
+
+    At the default 2% relative standard deviation, an estimate is within 5%
+    of the exact count about 99% of the time and practically never 10% off;
+    the sketches merge across tasks, so a hot tenant-day is never gathered.
+    """
     return (
         day_window(call_log, "call_date", None)
         .groupBy("call_center", "log_date")
