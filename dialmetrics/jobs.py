@@ -88,8 +88,7 @@ def tenant_day_coverage(spark: SparkSession, source: str, day: Day = None, days:
 
 def scorecard_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Raw log rows against scored rows, per tenant and day, over all days."""
-    tables = read_dialer_tables(spark, source)
-    return reports.scorecard_reconciliation(tables, scorecard.agent_scorecard(tables, None))
+    return reports.scorecard_reconciliation(read_dialer_tables(spark, source))
 
 
 def calls_without_activity(spark: SparkSession, source: str, day: Day = None) -> DataFrame:

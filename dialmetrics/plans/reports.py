@@ -86,35 +86,38 @@ def tenant_day_coverage(active: DataFrame, scorecard: DataFrame, day: dt.date |
     )
 
 
-def scorecard_reconciliation(tables: DialerTables, scorecard: DataFrame) -> DataFrame:
-    """Per tenant and day: raw log rows beside the rows the scorecard accounts for.
+def scorecard_reconciliation(tables: DialerTables) -> DataFrame:
+    """Per tenant and day, over all days: raw log rows beside the rows the scorecard accounts for.
 
-    ``scored_calls`` sums the scorecard's calls (an agent with two names counts
-    twice); ``scored_activity`` counts activity rows of logins on the roster.
+    ``scored_calls`` sums the scorecard's calls, so an agent with two names
+    counts twice; ``scored_activity`` counts activity rows of logins on the
+    roster. Each log is scanned and aggregated once per agent-day; one full
+    join on that key (both sides already partitioned by it) lines them up.
     """
     flags = status_flags(tables.system_statuses, tables.campaign_statuses)
-    facts = activity_facts(day_window(tables.agent_log, "event_time", None), flags)
-    logins = accounts(tables.dialer_users).select("call_center", "agent_key").distinct()
-    scored_activity = facts.join(logins, ["call_center", "agent_key"], "left_semi").groupBy(
-        "call_center", "log_date"
-    ).agg(F.sum("activity_rows").alias("scored_activity"))
-    raw_activity = facts.groupBy("call_center", "log_date").agg(F.sum("activity_rows").alias("raw_activity"))
-    raw_calls = (
-        day_window(tables.call_log, "call_date", None)
-        .groupBy("call_center", "log_date")
-        .agg(F.count(F.lit(1)).alias("raw_calls"))
+    key = ["call_center", "log_date", "agent_key"]
+    names = (
+        accounts(tables.dialer_users)
+        .groupBy("call_center", "agent_key")
+        .agg(F.count(F.lit(1)).alias("names"))
+    )
+    activity = (
+        activity_facts(day_window(tables.agent_log, "event_time", None), flags)
+        .select(*key, "activity_rows")
+        .join(names, ["call_center", "agent_key"], "left")
     )
-    scored_calls = scorecard.groupBy("call_center", "log_date").agg(F.sum("total_calls").alias("scored_calls"))
-    parts = [raw_calls, scored_calls, raw_activity, scored_activity]
-    names = ["raw_calls", "scored_calls", "raw_activity", "scored_activity"]
+    calls = call_facts(day_window(tables.call_log, "call_date", None), flags).select(*key, "total_calls")
+    both = activity.join(calls, key, "full")
     zero = F.lit(0).cast("long")
-    stacked = None
-    for part, name in zip(parts, names):
-        wide = part.select(
-            "call_center", "log_date", *[(F.col(n) if n == name else zero).alias(n) for n in names]
-        )
-        stacked = wide if stacked is None else stacked.unionByName(wide)
-    return stacked.groupBy("call_center", "log_date").agg(*[F.sum(n).alias(n) for n in names])
+    calls_n = F.coalesce(F.col("total_calls"), zero)
+    rows_n = F.coalesce(F.col("activity_rows"), zero)
+    rostered = F.col("names").isNotNull() & F.col("activity_rows").isNotNull()
+    return both.groupBy("call_center", "log_date").agg(
+        F.sum(calls_n).alias("raw_calls"),
+        F.sum(F.when(rostered, calls_n * F.col("names")).otherwise(zero)).alias("scored_calls"),
+        F.sum(rows_n).alias("raw_activity"),
+        F.sum(F.when(rostered, rows_n).otherwise(zero)).alias("scored_activity"),
+    )
 
 
 def calls_without_activity(tables: DialerTables, day: dt.date | str) -> DataFrame:
