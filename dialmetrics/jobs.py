@@ -305,3 +305,19 @@ def approx_active_agents(spark: SparkSession, source: str) -> DataFrame:
 def wait_sec_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate wait-time percentiles per tenant and day."""
     return reports.wait_sec_quantiles(read_export(spark, source, "agent_log"))
+
+
+def status_code_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Codes whose flags disagree between the system and campaign rows that define them."""
+    return quality.status_code_conflicts(
+        read_export(spark, source, "system_statuses"), read_export(spark, source, "campaign_statuses")
+    )
+
+
+def login_case_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Log logins that match an account only when case and trailing spaces are ignored."""
+    return quality.login_case_variants(
+        read_export(spark, source, "call_log"),
+        read_export(spark, source, "agent_log"),
+        read_export(spark, source, "dialer_users"),
+    )

@@ -111,3 +111,64 @@ def split_quarantine(agent_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined = agent_log.withColumn("reason", reason).where(F.col("reason").isNotNull())
     passed = agent_log.where(reason.isNull())
     return passed, quarantined
+
+
+def status_code_conflicts(system_statuses: DataFrame, campaign_statuses: DataFrame) -> DataFrame:
+    """Codes whose sale or human-answered flag disagrees between the rows that define them.
+
+    Per tenant and exact code, over the system row and every campaign row:
+    how many set each flag to ``'Y'`` and how many do not. Only codes with
+    both kinds for some flag are returned; the scorecard treats any ``'Y'``
+    as set, so these are the codes whose meaning depends on one campaign.
+    """
+    rows = system_statuses.select(
+        "call_center", "status", "human_answered", "sale", F.lit(True).alias("system_row")
+    ).unionByName(
+        campaign_statuses.select(
+            "call_center", "status", "human_answered", "sale", F.lit(False).alias("system_row")
+        )
+    )
+    def is_y(c: str) -> F.Column:
+        return F.coalesce(F.col(c) == F.lit("Y"), F.lit(False))
+
+    per_code = rows.groupBy("call_center", "status").agg(
+        F.count_if(is_y("sale")).alias("sale_set"),
+        F.count_if(~is_y("sale")).alias("sale_unset"),
+        F.count_if(is_y("human_answered")).alias("human_answered_set"),
+        F.count_if(~is_y("human_answered")).alias("human_answered_unset"),
+        F.count_if(F.col("system_row")).alias("system_rows"),
+        F.count_if(~F.col("system_row")).alias("campaign_rows"),
+    )
+    conflict = ((F.col("sale_set") > 0) & (F.col("sale_unset") > 0)) | (
+        (F.col("human_answered_set") > 0) & (F.col("human_answered_unset") > 0)
+    )
+    return per_code.where(conflict)
+
+
+def login_case_variants(
+    call_log: DataFrame, agent_log: DataFrame, dialer_users: DataFrame
+) -> DataFrame:
+    """Log logins with no exact account that match one ignoring case and trailing spaces.
+
+    Per tenant, log and login as written: the matching account login(s) and
+    the number of log rows. These rows are dropped by the exact scorecard and
+    kept by the lenient one.
+    """
+    def used(log: DataFrame, source: str) -> DataFrame:
+        return (
+            log.where(F.col("user").isNotNull())
+            .groupBy("call_center", "user")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("source", F.lit(source))
+        )
+
+    logins = used(call_log, "call_log").unionByName(used(agent_log, "agent_log"))
+    exact = dialer_users.select("call_center", "user").distinct()
+    unknown = logins.join(exact, ["call_center", "user"], "left_anti")
+    folded = dialer_users.select(
+        "call_center", F.col("user").alias("account_user"), F.lower(F.rtrim(F.col("user"))).alias("fold")
+    ).distinct()
+    matched = unknown.withColumn("fold", F.lower(F.rtrim(F.col("user")))).join(folded, ["call_center", "fold"], "inner")
+    return matched.groupBy("call_center", "source", "user", "rows").agg(
+        F.array_sort(F.collect_set("account_user")).alias("account_users")
+    ).select("call_center", "source", "user", "account_users", "rows")
