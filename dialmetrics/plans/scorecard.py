@@ -171,3 +171,35 @@ def agent_range_summary(tables: DialerTables, day: dt.date | str, days: int) ->
     return assemble(facts, calls, names, ["call_center", "agent_key"]).select(
         *[c for c in SCORECARD_COLUMNS if c != "log_date"], "days_active"
     )
+
+
+def zero_fill(df: DataFrame, metrics: list[str]) -> DataFrame:
+    """Missing or NULL metrics become 0 (0.0 for measures); other columns are unchanged."""
+    filled = {}
+    for name in metrics:
+        kind = dict(df.dtypes)[name]
+        zero = F.lit(0.0) if kind in ("double", "float") else F.lit(0).cast(kind)
+        filled[name] = F.coalesce(F.col(name), zero)
+    return df.withColumns(filled)
+
+
+def attach_metrics(roster: DataFrame, *metrics: DataFrame) -> DataFrame:
+    """Left-join per-agent metric tables onto a roster, one at a time.
+
+    ``roster`` has ``call_center, log_date, agent_id, full_name``; each metric
+    table is keyed by ``call_center, log_date, agent_id`` (and ``full_name``
+    when it has one), NULL names matching NULL names. This is the scorecard written metric by metric, as the
+    standalone operators compute them: it scans the logs once per metric, so
+    :func:`agent_scorecard` is the plan to run, and this one is the reference
+    it is tested against.
+    """
+    out = roster
+    for metric in metrics:
+        keys = [c for c in ("call_center", "log_date", "agent_id", "full_name") if c in metric.columns]
+        renamed = metric.select(*[F.col(c).alias(f"_key_{c}") if c in keys else F.col(c) for c in metric.columns])
+        same = None
+        for c in keys:
+            test = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+            same = test if same is None else same & test
+        out = out.join(renamed, same, "left").drop(*[f"_key_{c}" for c in keys])
+    return out

@@ -34,8 +34,13 @@ _JDBC_TYPES = {
 }
 
 
+def history_rows(rows: DataFrame) -> DataFrame:
+    """Scorecard rows projected to the history columns, in history order and types."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCORECARD.fields])
+
+
 def _writer(rows: DataFrame):
-    return rows.select(*SCORECARD_COLUMNS).write.partitionBy(*HISTORY_PARTITIONS)
+    return history_rows(rows).write.partitionBy(*HISTORY_PARTITIONS)
 
 
 def history_exists(spark: SparkSession, path: str) -> bool:
