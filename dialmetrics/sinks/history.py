@@ -40,7 +40,11 @@ def history_rows(rows: DataFrame) -> DataFrame:
 
 
 def _writer(rows: DataFrame):
-    return history_rows(rows).write.partitionBy(*HISTORY_PARTITIONS)
+    """Rows grouped by partition before writing, so each tenant-day lands in one file.
+
+    A tenant-day holds one row per agent and name, so no group is large.
+    """
+    return history_rows(rows).repartition(*HISTORY_PARTITIONS).write.partitionBy(*HISTORY_PARTITIONS)
 
 
 def history_exists(spark: SparkSession, path: str) -> bool:
