@@ -120,6 +120,24 @@ def replace_tenant_days(
         ).option("partitionOverwriteMode", "static").parquet(f"{path.rstrip('/')}/log_date={day.isoformat()}")
 
 
+def write_history(spark: SparkSession, rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Write scorecard rows to history in ``append``, ``replace``, ``upsert`` or ``dedup`` mode.
+
+    ``dedup`` appends and then removes exact repeats from the whole table.
+    """
+    if mode == "append":
+        append_history(rows, path)
+    elif mode == "replace":
+        replace_history(rows, path)
+    elif mode == "upsert":
+        upsert_history(spark, rows, path)
+    elif mode == "dedup":
+        append_history(rows, path)
+        dedup_history(spark, path)
+    else:
+        raise ValueError(f"unknown history mode: {mode}")
+
+
 def upsert_history(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Merge rows into history by ``(call_center, log_date, agent_id, full_name)``.
 

@@ -38,12 +38,15 @@ def staged_schema(name: str) -> StructType:
 def stage_log(df: DataFrame, ts_col: str, spread_col: str) -> DataFrame:
     """A raw log with ``agent_id`` and ``log_date``, range-partitioned for the partitioned write.
 
-    Range partitioning on tenant, day and a near-unique column splits even a
-    tenant-day holding a third of all rows across tasks, while each task still
-    writes files for only a few partition folders.
+    Range partitioning on tenant, day, a near-unique column and the row's
+    position splits even a tenant-day, or a group of exact copies, holding a
+    third of all rows across tasks, while each task still writes files for
+    only a few partition folders. The position is stable for a given input,
+    so a retried task sends the same rows to the same ranges.
     """
     staged = df.withColumnRenamed("user", "agent_id").withColumn("log_date", F.to_date(ts_col))
-    return staged.repartitionByRange("call_center", "log_date", spread_col)
+    positioned = staged.withColumn("_row", F.monotonically_increasing_id())
+    return positioned.repartitionByRange("call_center", "log_date", spread_col, "_row").drop("_row")
 
 
 def stage_exports(spark: SparkSession, source: str, target: str) -> DataFrame:
