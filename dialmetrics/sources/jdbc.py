@@ -79,11 +79,19 @@ def tenant_day_extract(
     the time column is zone-less again. An unreachable database fails here,
     at ``load()``, for this tenant only.
     """
-    ts_col = TIME_COLUMN[name]
     raw = jdbc_day_reader(spark, url, table, name, day, options, partitions).load()
-    declared = schemas.RAW_TABLES[name]
+    return conform_extract(raw, tenant, name)
+
+
+def conform_extract(raw: DataFrame, tenant: str, name: str) -> DataFrame:
+    """A tenant's raw table rows in the declared layout: tenant column, declared types, ``agent_id``.
+
+    The time column arrives as a session-zone ``timestamp`` and is cast back
+    to the zone-less wall clock it was stored as.
+    """
+    ts_col = TIME_COLUMN[name]
     cols = []
-    for field in declared.fields:
+    for field in schemas.RAW_TABLES[name].fields:
         if field.name == "call_center":
             cols.append(F.lit(tenant).alias("call_center"))
         elif field.name == ts_col:
