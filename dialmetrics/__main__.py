@@ -4,9 +4,12 @@
     python -m dialmetrics resume     --source DIR --history DIR [--day YYYY-MM-DD]
     python -m dialmetrics backfill   --source DIR --history DIR --day YYYY-MM-DD --days N
     python -m dialmetrics restate    --source DIR --history DIR --day YYYY-MM-DD --days N
+    python -m dialmetrics stage      --source DIR --target DIR
 
-``--source`` holds the exports (``<table>.parquet``); the day defaults to
-yesterday. The session comes from ``spark-submit`` (master, resources and
+``--source`` holds the exports (``<table>.parquet``); with ``--staged DIR``
+the logs and lookups are read from a folder written by ``stage`` instead,
+which lets a daily run open only the active tenants' folders of its days.
+The day defaults to yesterday. The session comes from ``spark-submit`` (master, resources and
 ``spark.checkpoint.dir``, which must name a folder shared by all executors).
 """
 
@@ -18,22 +21,32 @@ import sys
 from dialmetrics.functions.dates import as_date
 from dialmetrics.plans import loads
 from dialmetrics.session import build_session, checkpoint_root
+from dialmetrics.sources.staging import read_staged_tables, stage_exports
 from dialmetrics.sources.tables import read_dialer_tables, read_export
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dialmetrics", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["daily-load", "resume", "backfill", "restate"])
+    parser.add_argument("command", choices=["daily-load", "resume", "backfill", "restate", "stage"])
     parser.add_argument("--source", required=True, help="folder of dialer and registry exports")
-    parser.add_argument("--history", required=True, help="history table location")
+    parser.add_argument("--history", help="history table location")
+    parser.add_argument("--staged", default=None, help="read logs and lookups from this staged folder")
+    parser.add_argument("--target", default=None, help="where `stage` writes the staged tables")
     parser.add_argument("--day", default=None, help="day to load (default: yesterday)")
     parser.add_argument("--days", type=int, default=1, help="number of days for backfill and restate")
     parser.add_argument("--failed", nargs="*", default=[], help="tenants whose source could not be read")
     args = parser.parse_args(argv)
 
     spark = build_session("dialmetrics-" + args.command)
+    if args.command == "stage":
+        if not args.target:
+            parser.error("stage needs --target")
+        stage_exports(spark, args.source, args.target)
+        return 0
+    if not args.history:
+        parser.error(f"{args.command} needs --history")
     checkpoint_root(spark)
-    tables = read_dialer_tables(spark, args.source)
+    tables = read_staged_tables(spark, args.staged) if args.staged else read_dialer_tables(spark, args.source)
     registry = read_export(spark, args.source, "registry")
     day = as_date(args.day)
     if args.command == "daily-load":

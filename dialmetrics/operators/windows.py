@@ -13,17 +13,27 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmetrics.functions.dates import in_days
+from dialmetrics.functions.dates import as_date, in_days
 
 
 def day_window(df: DataFrame, ts_col: str, day: dt.date | str | None, days: int = 1) -> DataFrame:
     """Rows of ``days`` calendar days from ``day``, stamped with ``log_date``.
 
     ``day=None`` keeps every row with a time (all days). The filter is a plain
-    range on the raw column, so it is pushed into the scan.
+    range on the raw column, so it is pushed into the scan. A staged log that
+    already carries its ``log_date`` partition column is also filtered on it,
+    which skips the folders of other days without opening them.
     """
     ts = F.col(ts_col)
-    kept = df.where(ts.isNotNull()) if day is None else df.where(in_days(ts, day, days))
+    if day is None:
+        kept = df.where(ts.isNotNull())
+    else:
+        kept = df.where(in_days(ts, day, days))
+        if "log_date" in df.columns:
+            first = as_date(day)
+            kept = kept.where(
+                (F.col("log_date") >= F.lit(first)) & (F.col("log_date") < F.lit(first + dt.timedelta(days=days)))
+            )
     return kept.withColumn("log_date", F.to_date(ts))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from dialmetrics import schemas
 from dialmetrics.operators.quality import split_quarantine
-from dialmetrics.sources.tables import read_export
+from dialmetrics.sources.tables import DialerTables, read_export
 
 #: Logs to stage: table, time column and a column that spreads a hot tenant-day over tasks.
 STAGED_LOGS = (
@@ -94,3 +94,23 @@ def validate_activity(spark: SparkSession, source: str, target: str) -> DataFram
     quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     schema = StructType(list(schemas.AGENT_LOG.fields)).add("reason", "string")
     return spark.read.schema(schema).parquet(f"{out}/quarantine")
+
+
+def read_staged_tables(spark: SparkSession, target: str) -> DialerTables:
+    """The five dialer tables from a staged folder, in the layout the operators read.
+
+    Logins are named ``user`` again and the staged logs keep their
+    ``log_date`` partition column, so day windows prune whole day folders
+    (see :func:`dialmetrics.operators.windows.day_window`) and tenant filters
+    prune tenant folders.
+    """
+    def table(name: str) -> DataFrame:
+        return read_staged(spark, target, name).withColumnRenamed("agent_id", "user")
+
+    return DialerTables(
+        call_log=table("call_log"),
+        agent_log=table("agent_log"),
+        dialer_users=table("dialer_users"),
+        system_statuses=table("system_statuses"),
+        campaign_statuses=table("campaign_statuses"),
+    )

@@ -114,3 +114,15 @@ def test_wait_quantiles_are_present_values_near_their_rank(spark, sf001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_staged_scorecard_prunes_day_folders(spark, odd, scratch):
+    from tests.test_plan_shape import formatted_plan
+
+    target = os.path.join(scratch, "staged")
+    staging.stage_exports(spark, odd, target)
+    staged = staging.read_staged_tables(spark, target)
+    day = "2024-02-29"
+    assert multiset(agent_scorecard(staged, day)) == multiset(agent_scorecard(read_dialer_tables(spark, odd), day))
+    plan = formatted_plan(agent_scorecard(staged, day))
+    assert "PartitionFilters: [isnotnull(log_date" in plan and "log_date#" in plan

@@ -29,3 +29,16 @@ def test_command_line_daily_load(spark, sf0001, scratch):
     assert loaded.count() > 0
     assert {r.log_date.isoformat() for r in loaded.select("log_date").distinct().collect()} == {"2024-02-29"}
     assert os.path.isdir(history + "_load_audit")
+
+
+def test_command_line_stage_then_load(spark, sf0001, scratch):
+    staged, history = os.path.join(scratch, "staged"), os.path.join(scratch, "history")
+    assert main(["stage", "--source", sf0001, "--target", staged]) == 0
+    assert main(["daily-load", "--source", sf0001, "--staged", staged, "--history", history, "--day", "2024-02-29"]) == 0
+    direct = os.path.join(scratch, "direct")
+    main(["daily-load", "--source", sf0001, "--history", direct, "--day", "2024-02-29"])
+    from collections import Counter
+
+    assert Counter(map(tuple, read_history(spark, history).collect())) == Counter(
+        map(tuple, read_history(spark, direct).collect())
+    )
