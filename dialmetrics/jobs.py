@@ -321,3 +321,9 @@ def login_case_variants(spark: SparkSession, source: str) -> DataFrame:
         read_export(spark, source, "agent_log"),
         read_export(spark, source, "dialer_users"),
     )
+
+
+def agent_week_trend(spark: SparkSession, source: str, day: Day = None, days: int = 28) -> DataFrame:
+    """Weekly scorecard totals per agent with week-over-week change."""
+    rows = scorecard.agent_scorecard(read_dialer_tables(spark, source), as_date(day), days)
+    return reports.agent_week_trend(rows)

@@ -204,3 +204,30 @@ def wait_sec_quantiles(agent_log: DataFrame, accuracy: int = 10000) -> DataFrame
         "call_center", "log_date", "n",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def agent_week_trend(scorecard: DataFrame) -> DataFrame:
+    """Weekly totals per agent and name, with the change from the agent's previous week.
+
+    Weeks start on Monday. Counts and hours are summed over the week's daily
+    rows (hours exactly, in 1/10000 units); ``*_change`` compares with the
+    previous week that has rows, NULL for the first. The window runs per agent
+    over its weeks, a few dozen rows a year.
+    """
+    week = F.date_trunc("week", F.col("log_date")).cast("date")
+    weekly = scorecard.groupBy("call_center", "agent_id", "full_name", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("total_calls").alias("total_calls"),
+        F.sum("booked_calls").alias("booked_calls"),
+        F.sum(units_of(F.col("total_dialer_time"))).alias("dialer_units"),
+    )
+    prior = Window.partitionBy("call_center", "agent_id", "full_name").orderBy("week_start")
+    return weekly.select(
+        "call_center", "agent_id", "full_name", "week_start", "days", "total_calls", "booked_calls",
+        (F.col("dialer_units").cast("double") / F.lit(10000.0)).alias("dialer_hours"),
+        (F.col("total_calls") - F.lag("total_calls").over(prior)).alias("total_calls_change"),
+        (F.col("booked_calls") - F.lag("booked_calls").over(prior)).alias("booked_calls_change"),
+        ((F.col("dialer_units") - F.lag("dialer_units").over(prior)).cast("double") / F.lit(10000.0)).alias(
+            "dialer_hours_change"
+        ),
+    )
