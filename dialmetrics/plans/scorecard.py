@@ -190,8 +190,8 @@ def attach_metrics(roster: DataFrame, *metrics: DataFrame) -> DataFrame:
     table is keyed by ``call_center, log_date, agent_id`` (and ``full_name``
     when it has one), NULL names matching NULL names. This is the scorecard written metric by metric, as the
     standalone operators compute them: it scans the logs once per metric, so
-    :func:`agent_scorecard` is the plan to run, and this one is the reference
-    it is tested against.
+    :func:`agent_scorecard` is the plan to run, and this one is the independent
+    formulation it is tested against.
     """
     out = roster
     for metric in metrics:
