@@ -18,7 +18,7 @@ from dialmetrics.operators.agents import accounts
 from dialmetrics.operators.metrics import TIME_COLUMNS
 from dialmetrics.operators.statuses import status_flags
 from dialmetrics.operators.windows import day_window
-from dialmetrics.plans.scorecard import activity_facts, call_facts
+from dialmetrics.plans.scorecard import agent_day_stats
 from dialmetrics.sources.tables import DialerTables
 
 _COUNTS = (
@@ -91,32 +91,25 @@ def scorecard_reconciliation(tables: DialerTables) -> DataFrame:
 
     ``scored_calls`` sums the scorecard's calls, so an agent with two names
     counts twice; ``scored_activity`` counts activity rows of logins on the
-    roster. Each log is scanned and aggregated once per agent-day; one full
-    join on that key (both sides already partitioned by it) lines them up.
+    roster. Both logs are aggregated once per agent-day, as for the scorecard.
     """
     flags = status_flags(tables.system_statuses, tables.campaign_statuses)
-    key = ["call_center", "log_date", "agent_key"]
+    stats = agent_day_stats(
+        day_window(tables.call_log, "call_date", None), day_window(tables.agent_log, "event_time", None), flags
+    )
     names = (
         accounts(tables.dialer_users)
         .groupBy("call_center", "agent_key")
         .agg(F.count(F.lit(1)).alias("names"))
     )
-    activity = (
-        activity_facts(day_window(tables.agent_log, "event_time", None), flags)
-        .select(*key, "activity_rows")
-        .join(names, ["call_center", "agent_key"], "left")
-    )
-    calls = call_facts(day_window(tables.call_log, "call_date", None), flags).select(*key, "total_calls")
-    both = activity.join(calls, key, "full")
+    both = stats.join(names, ["call_center", "agent_key"], "left")
     zero = F.lit(0).cast("long")
-    calls_n = F.coalesce(F.col("total_calls"), zero)
-    rows_n = F.coalesce(F.col("activity_rows"), zero)
-    rostered = F.col("names").isNotNull() & F.col("activity_rows").isNotNull()
+    rostered = F.col("names").isNotNull() & (F.col("activity_rows") > 0)
     return both.groupBy("call_center", "log_date").agg(
-        F.sum(calls_n).alias("raw_calls"),
-        F.sum(F.when(rostered, calls_n * F.col("names")).otherwise(zero)).alias("scored_calls"),
-        F.sum(rows_n).alias("raw_activity"),
-        F.sum(F.when(rostered, rows_n).otherwise(zero)).alias("scored_activity"),
+        F.sum("total_calls").cast("long").alias("raw_calls"),
+        F.sum(F.when(rostered, F.col("total_calls") * F.col("names")).otherwise(zero)).alias("scored_calls"),
+        F.sum("activity_rows").cast("long").alias("raw_activity"),
+        F.sum(F.when(rostered, F.col("activity_rows")).otherwise(zero)).alias("scored_activity"),
     )
 
 

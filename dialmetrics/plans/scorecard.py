@@ -1,20 +1,20 @@
-"""The daily agent scorecard, computed in one scan per log.
+"""The daily agent scorecard, computed in one scan per log and one aggregation.
 
 Plan (``day`` may span several days; ``log_date`` is part of every key):
 
 1. Filter both logs to the day window; the bounds are pushed into the scans.
-2. Join each log to the per-tenant status flags (one row per code, so no row
-   is multiplied). The flags come from small lookups and are broadcast by the
-   planner under its size threshold; above it Spark falls back to a shuffle
-   join on ``(call_center, status)``.
-3. Aggregate each log by ``(call_center, log_date, agent)``: calls give the
-   four call counts, activity the bookings, answering-machine count, wait
-   statistics and the five time sums. Partial aggregation runs before the
-   shuffle, so a hot tenant or agent reaches the exchange as one row per task.
-4. Join the activity aggregate to the accounts (one row per name, carrying
-   the login's account count): this is the roster.
-5. Left-join the call aggregate on the same key. Both aggregates are already
-   hash-partitioned by it, so this join adds no exchange.
+2. Project both onto one event shape and union them (no shuffle).
+3. Join the events to the per-tenant status flags, one row per code, so no
+   row is multiplied. The flags come from small lookups and are broadcast by
+   the planner under its size threshold; above it Spark falls back to a
+   shuffle join on ``(call_center, status)``.
+4. Aggregate by ``(call_center, log_date, agent)``: call counts from call
+   events, bookings, answering-machine outcomes, wait statistics and the
+   five time sums from activity events. Partial aggregation runs before the
+   single shuffle, so a hot tenant or agent reaches the exchange as one row
+   per task.
+5. Keep agent-days with activity and join them to the accounts (one row per
+   name, carrying the login's number of account rows): this is the roster.
 
 Results keep the metric rules of the dialer's own report: counts come from
 the call log except bookings and answering-machine outcomes, which come from
@@ -48,83 +48,99 @@ _COUNTS = (
     "answering_machine_calls", "adc_calls",
 )
 
-
-def call_facts(
-    calls: DataFrame, flags: DataFrame, key: MatchKey = exact_key, by_day: bool = True
-) -> DataFrame:
-    """Call counts per ``(call_center, [log_date,] agent_key)`` of a day-stamped call log."""
-    status = key(F.col("status"))
-    rows = calls.select(
-        "call_center", "log_date",
-        key(F.col("user")).alias("agent_key"),
-        status.alias("status_key"),
-    ).join(
-        flags.select("call_center", F.col("status").alias("status_key"), "human_answered"),
-        ["call_center", "status_key"],
-        "left",
-    )
-    group = ["call_center", "log_date", "agent_key"] if by_day else ["call_center", "agent_key"]
-    return rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("total_calls"),
-        F.count_if(F.col("human_answered")).alias("human_answered_calls"),
-        F.count_if(F.col("status_key") == key(F.lit(DROP_CODE))).alias("drop_calls"),
-        F.count_if(F.col("status_key") == key(F.lit(ADC_CODE))).alias("adc_calls"),
-    )
+#: Additive statistics of one agent-day (or agent-period), as produced by :func:`agent_day_stats`.
+STATS = (
+    "total_calls", "human_answered_calls", "drop_calls", "adc_calls", "activity_rows",
+    "booked_calls", "answering_machine_calls", "wait_values", *TIME_COLUMNS,
+)
 
 
-def activity_facts(activity: DataFrame, flags: DataFrame, key: MatchKey = exact_key) -> DataFrame:
-    """Activity statistics per ``(call_center, log_date, agent_key)`` of a day-stamped agent log.
+def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: MatchKey = exact_key) -> DataFrame:
+    """Both logs as one table of events with the flags of their status code.
 
-    Sums skip NULLs and are NULL when every value is NULL; they add up across
-    days exactly as over the raw rows, which :func:`agent_range_summary` uses.
+    Columns: ``call_center, agent_key, at`` (the row's time), ``is_call``,
+    ``is_activity``, ``status_key``, ``human_answered``, ``sale`` and the five
+    time columns (NULL on call events). Works on batch and streaming logs.
     """
-    rows = activity.select(
-        "call_center", "log_date",
+    nothing = F.lit(None).cast("int")
+    call_events = calls.select(
+        "call_center",
         key(F.col("user")).alias("agent_key"),
+        F.col("call_date").alias("at"),
+        F.lit(True).alias("is_call"),
+        key(F.col("status")).alias("status_key"),
+        *[nothing.alias(c) for c in TIME_COLUMNS],
+    )
+    activity_events = activity.select(
+        "call_center",
+        key(F.col("user")).alias("agent_key"),
+        F.col("event_time").alias("at"),
+        F.lit(False).alias("is_call"),
         key(F.col("status")).alias("status_key"),
         *TIME_COLUMNS,
-    ).join(
-        flags.select("call_center", F.col("status").alias("status_key"), "sale"),
-        ["call_center", "status_key"],
-        "left",
     )
-    return rows.groupBy("call_center", "log_date", "agent_key").agg(
-        F.count(F.lit(1)).alias("activity_rows"),
-        F.count_if(F.col("sale")).alias("booked_calls"),
-        F.count_if(F.col("status_key") == key(F.lit(ANSWERING_MACHINE_CODE))).alias("answering_machine_calls"),
+    events = call_events.unionByName(activity_events)
+    codes = flags.select("call_center", F.col("status").alias("status_key"), "human_answered", "sale")
+    return events.join(codes, ["call_center", "status_key"], "left").withColumn("is_activity", ~F.col("is_call"))
+
+
+def stat_aggregates(key: MatchKey = exact_key) -> list[F.Column]:
+    """The aggregate expressions of :data:`STATS` over :func:`log_events` rows."""
+    call, act = F.col("is_call"), F.col("is_activity")
+    status = F.col("status_key")
+    return [
+        F.count_if(call).alias("total_calls"),
+        F.count_if(call & F.coalesce(F.col("human_answered"), F.lit(False))).alias("human_answered_calls"),
+        F.count_if(call & (status == key(F.lit(DROP_CODE)))).alias("drop_calls"),
+        F.count_if(call & (status == key(F.lit(ADC_CODE)))).alias("adc_calls"),
+        F.count_if(act).alias("activity_rows"),
+        F.count_if(act & F.coalesce(F.col("sale"), F.lit(False))).alias("booked_calls"),
+        F.count_if(act & (status == key(F.lit(ANSWERING_MACHINE_CODE)))).alias("answering_machine_calls"),
         F.count("wait_sec").alias("wait_values"),
         *[F.sum(c).alias(c) for c in TIME_COLUMNS],
-    )
+    ]
+
+
+def agent_day_stats(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: MatchKey = exact_key) -> DataFrame:
+    """Per ``(call_center, log_date, agent_key)``: the :data:`STATS` of day-stamped logs.
+
+    Sums skip NULLs and are NULL when every value is NULL, so they add up
+    across days exactly as over the raw rows.
+    """
+    events = log_events(calls, activity, flags, key).withColumn("log_date", F.to_date("at"))
+    return events.groupBy("call_center", "log_date", "agent_key").agg(*stat_aggregates(key))
 
 
 def _dialer_seconds() -> F.Column:
     return sum((F.col(c) for c in TIME_COLUMNS[1:]), F.col(TIME_COLUMNS[0]))
 
 
-def assemble(facts: DataFrame, calls: DataFrame, names: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Roster rows with all eight metrics; missing values become 0.
+def assemble(stats: DataFrame, names: DataFrame) -> DataFrame:
+    """Roster rows with all eight metrics from agent statistics.
 
-    ``facts`` and ``calls`` are activity and call aggregates sharing the key
-    columns ``key_cols`` (which end in ``agent_key``); ``names`` is
+    ``stats`` holds :data:`STATS` per ``call_center, [log_date,] agent_key``;
+    only rows with activity reach the roster. ``names`` is
     :func:`dialmetrics.operators.agents.accounts`.
     """
-    roster = facts.join(names, ["call_center", "agent_key"], "inner")
-    scored = roster.join(calls, key_cols, "left")
-    zero = F.lit(0).cast("long")
-    return scored.select(
+    roster = stats.where(F.col("activity_rows") > 0).join(names, ["call_center", "agent_key"], "inner")
+    return roster.select(
         "call_center",
         "agent_id",
         "full_name",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in _COUNTS],
+        *[F.col(c).cast("long").alias(c) for c in _COUNTS],
         F.coalesce(ratio_half_up(F.col("wait_sec"), F.col("wait_values")), F.lit(0.0)).alias("average_wait_sec"),
-        *(["log_date"] if "log_date" in key_cols else []),
+        *(["log_date"] if "log_date" in stats.columns else []),
         F.coalesce(
             ratio_half_up(F.col("accounts") * _dialer_seconds(), F.lit(3600)), F.lit(0.0)
         ).alias("total_dialer_time"),
-        *(["days_active"] if "days_active" in facts.columns else []),
+        *(["days_active"] if "days_active" in stats.columns else []),
     )
 
 
+def _windowed(tables: DialerTables, day: dt.date | str | None, days: int) -> tuple[DataFrame, DataFrame]:
+    return day_window(tables.call_log, "call_date", day, days), day_window(tables.agent_log, "event_time", day, days)
+
+
 def agent_scorecard(
     tables: DialerTables,
     day: dt.date | str | None,
@@ -137,10 +153,8 @@ def agent_scorecard(
     day present in the logs. Columns are :data:`dialmetrics.schemas.SCORECARD`.
     """
     flags = status_flags(tables.system_statuses, tables.campaign_statuses, key)
-    calls = call_facts(day_window(tables.call_log, "call_date", day, days), flags, key)
-    facts = activity_facts(day_window(tables.agent_log, "event_time", day, days), flags, key)
-    names = accounts(tables.dialer_users, key)
-    return assemble(facts, calls, names, ["call_center", "log_date", "agent_key"]).select(*SCORECARD_COLUMNS)
+    stats = agent_day_stats(*_windowed(tables, day, days), flags, key)
+    return assemble(stats, accounts(tables.dialer_users, key)).select(*SCORECARD_COLUMNS)
 
 
 def agent_scorecard_lenient(tables: DialerTables, day: dt.date | str | None, days: int = 1) -> DataFrame:
@@ -156,19 +170,16 @@ def agent_scorecard_lenient(tables: DialerTables, day: dt.date | str | None, day
 def agent_range_summary(tables: DialerTables, day: dt.date | str, days: int) -> DataFrame:
     """One row per agent and name over a whole period, with ``days_active``.
 
-    Daily aggregates are rolled up per agent, so means and sums cover every
+    Daily statistics are rolled up per agent, so means and sums cover every
     row of the period (not a mean of daily means).
     """
     flags = status_flags(tables.system_statuses, tables.campaign_statuses)
-    daily = activity_facts(day_window(tables.agent_log, "event_time", day, days), flags)
-    facts = daily.groupBy("call_center", "agent_key").agg(
-        F.count(F.lit(1)).alias("days_active"),
-        *[F.sum(c).alias(c) for c in ("activity_rows", "booked_calls", "answering_machine_calls", "wait_values")],
-        *[F.sum(c).alias(c) for c in TIME_COLUMNS],
+    daily = agent_day_stats(*_windowed(tables, day, days), flags)
+    period = daily.groupBy("call_center", "agent_key").agg(
+        F.count_if(F.col("activity_rows") > 0).alias("days_active"),
+        *[F.sum(c).alias(c) for c in STATS],
     )
-    calls = call_facts(day_window(tables.call_log, "call_date", day, days), flags, by_day=False)
-    names = accounts(tables.dialer_users)
-    return assemble(facts, calls, names, ["call_center", "agent_key"]).select(
+    return assemble(period, accounts(tables.dialer_users)).select(
         *[c for c in SCORECARD_COLUMNS if c != "log_date"], "days_active"
     )
 

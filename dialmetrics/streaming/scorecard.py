@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialmetrics.operators.agents import accounts
-from dialmetrics.operators.metrics import ADC_CODE, ANSWERING_MACHINE_CODE, DROP_CODE, TIME_COLUMNS
 from dialmetrics.operators.statuses import status_flags
-from dialmetrics.plans.scorecard import assemble
+from dialmetrics.plans.scorecard import assemble, log_events, stat_aggregates
 from dialmetrics.schemas import SCORECARD_COLUMNS, struct_of
 from dialmetrics.sources.tables import DialerTables
 from dialmetrics.streaming.events import LATENESS, event_instant, read_log_stream
@@ -41,57 +40,17 @@ AGENT_DAY_FACTS = struct_of(
 FACT_KEYS = ["call_center", "agent_key", "log_date"]
 
 
-
-def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame) -> DataFrame:
-    """Both logs as one stream of events with indicator and seconds columns."""
-    def flagged(log: DataFrame, flag: str) -> DataFrame:
-        return log.join(
-            flags.select("call_center", "status", F.col(flag).alias("flag")), ["call_center", "status"], "left"
-        )
-
-    c = flagged(calls.where(F.col("call_date").isNotNull()), "human_answered")
-    call_events = c.select(
-        "call_center", F.col("user").alias("agent_key"), F.col("call_date").alias("at"),
-        F.lit(1).alias("is_call"),
-        F.coalesce(F.col("flag"), F.lit(False)).cast("int").alias("human"),
-        (F.col("status") == F.lit(DROP_CODE)).cast("int").alias("dropped"),
-        (F.col("status") == F.lit(ADC_CODE)).cast("int").alias("adc"),
-        F.lit(0).alias("is_activity"), F.lit(0).alias("booked"), F.lit(0).alias("machine"),
-        *[F.lit(None).cast("int").alias(t) for t in TIME_COLUMNS],
-    )
-    a = flagged(activity.where(F.col("event_time").isNotNull()), "sale")
-    activity_events = a.select(
-        "call_center", F.col("user").alias("agent_key"), F.col("event_time").alias("at"),
-        F.lit(0).alias("is_call"), F.lit(0).alias("human"), F.lit(0).alias("dropped"), F.lit(0).alias("adc"),
-        F.lit(1).alias("is_activity"),
-        F.coalesce(F.col("flag"), F.lit(False)).cast("int").alias("booked"),
-        (F.col("status") == F.lit(ANSWERING_MACHINE_CODE)).cast("int").alias("machine"),
-        *TIME_COLUMNS,
-    )
-    return call_events.unionByName(activity_events).withColumn("event_ts", event_instant(F.col("at")))
-
-
 def agent_day_updates(events: DataFrame) -> DataFrame:
-    """Stateful per-day aggregation of :func:`log_events`, watermarked by :data:`LATENESS`."""
-    def n(c: str) -> F.Column:
-        return F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long")
+    """Stateful per-day aggregation of log events, watermarked by :data:`LATENESS`.
 
+    ``events`` are :func:`dialmetrics.plans.scorecard.log_events` rows; the
+    statistics are the batch plan's, so both paths count alike.
+    """
     return (
-        events.withWatermark("event_ts", LATENESS)
+        events.withColumn("event_ts", event_instant(F.col("at")))
+        .withWatermark("event_ts", LATENESS)
         .groupBy("call_center", "agent_key", F.window("event_ts", "1 day"))
-        .agg(
-            F.min(F.to_date("at")).alias("log_date"),
-            n("is_call").alias("total_calls"),
-            n("human").alias("human_answered_calls"),
-            n("dropped").alias("drop_calls"),
-            n("adc").alias("adc_calls"),
-            n("is_activity").alias("activity_rows"),
-            n("booked").alias("booked_calls"),
-            n("machine").alias("answering_machine_calls"),
-            F.count("wait_sec").alias("wait_values"),
-            *[F.sum(t).cast("long").alias(t) for t in TIME_COLUMNS],
-            F.max("at").alias("latest_event"),
-        )
+        .agg(F.min(F.to_date("at")).alias("log_date"), *stat_aggregates(), F.max("at").alias("latest_event"))
         .select(*AGENT_DAY_FACTS.fieldNames())
     )
 
@@ -115,10 +74,10 @@ def start_agent_day_facts(
     processes what has arrived and stops.
     """
     flags = status_flags(lookups.system_statuses, lookups.campaign_statuses)
+    calls = read_log_stream(spark, calls_path, "call_log", files_per_trigger)
+    activity = read_log_stream(spark, activity_path, "agent_log", files_per_trigger)
     events = log_events(
-        read_log_stream(spark, calls_path, "call_log", files_per_trigger),
-        read_log_stream(spark, activity_path, "agent_log", files_per_trigger),
-        flags,
+        calls.where(F.col("call_date").isNotNull()), activity.where(F.col("event_time").isNotNull()), flags
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -143,17 +102,7 @@ def current_facts(spark: SparkSession, facts_path: str) -> DataFrame:
 
 def scorecard_from_facts(facts: DataFrame, dialer_users: DataFrame) -> DataFrame:
     """Scorecard rows from agent-day statistics, by the batch plan's roster rule."""
-    activity = facts.where(F.col("activity_rows") > 0)
-    calls = facts.select(
-        "call_center", "log_date", "agent_key", "total_calls", "human_answered_calls", "drop_calls", "adc_calls"
-    )
-    rows = assemble(
-        activity.drop("total_calls", "human_answered_calls", "drop_calls", "adc_calls"),
-        calls,
-        accounts(dialer_users),
-        ["call_center", "log_date", "agent_key"],
-    )
-    return rows.select(*SCORECARD_COLUMNS)
+    return assemble(facts, accounts(dialer_users)).select(*SCORECARD_COLUMNS)
 
 
 def current_scorecard(spark: SparkSession, facts_path: str, dialer_users: DataFrame) -> DataFrame:
