@@ -14,13 +14,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialmetrics.operators.tenants import active_tenant_names
 from dialmetrics.sinks.history import read_history, replace_history
 from dialmetrics.sources.tables import DialerTables
-from dialmetrics.streaming.scorecard import current_facts, scorecard_from_facts, start_agent_day_facts
+from dialmetrics.streaming.scorecard import current_facts, days_seen, scorecard_from_facts, start_agent_day_facts
 
 #: Days after its end by which a day is final.
 FINAL_AFTER = dt.timedelta(days=3)
@@ -50,25 +49,26 @@ def load_final_days(
 ) -> list[dt.date]:
     """Score and write every final day not loaded yet; returns the days written.
 
+    Only the per-day summaries and the facts of the newly final days are
+    read, so the cost of a batch does not grow with the stream's history.
     The list of days is bounded by the calendar, not by the data, so it is
     gathered on the driver.
     """
-    facts = current_facts(spark, facts_path)
-    days_seen = facts.groupBy("log_date").agg(F.max("latest_event").alias("latest")).collect()
-    if not days_seen:
+    seen = days_seen(spark, facts_path).collect()
+    if not seen:
         return []
-    newest = max(r.latest for r in days_seen)
+    newest = max(r.latest for r in seen)
     loaded = _loaded_days(spark, history_path)
     final = sorted(
         r.log_date
-        for r in days_seen
+        for r in seen
         if r.log_date not in loaded
         and (input_finished or newest > dt.datetime.combine(r.log_date, dt.time()) + dt.timedelta(days=1) + FINAL_AFTER)
     )
     if not final:
         return []
     active = active_tenant_names(registry)
-    rows = scorecard_from_facts(facts.where(F.col("log_date").isin(final)), lookups.dialer_users)
+    rows = scorecard_from_facts(current_facts(spark, facts_path, final), lookups.dialer_users)
     replace_history(rows.join(active, "call_center", "left_semi"), history_path)
     spark.createDataFrame([(d,) for d in final], "log_date date").write.mode("append").parquet(
         loaded_days_path(history_path)

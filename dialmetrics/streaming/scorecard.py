@@ -28,7 +28,7 @@ from dialmetrics.plans.scorecard import assemble, log_events, stat_aggregates
 from dialmetrics.schemas import SCORECARD_COLUMNS, struct_of
 from dialmetrics.sources.tables import DialerTables
 from dialmetrics.streaming.events import LATENESS, event_instant, read_log_stream
-from dialmetrics.streaming.sinks import latest_per_key, write_batch
+from dialmetrics.streaming.sinks import batch_path, latest_per_key, read_batches, write_batch
 
 #: One row per tenant, login and day: the additive statistics of both logs.
 AGENT_DAY_FACTS = struct_of(
@@ -39,6 +39,14 @@ AGENT_DAY_FACTS = struct_of(
 )
 FACT_KEYS = ["call_center", "agent_key", "log_date"]
 
+#: Per micro-batch and day: the newest event time among the day's updated facts.
+DAY_PROGRESS = struct_of("log_date date, latest timestamp_ntz")
+
+
+def progress_path(facts_path: str) -> str:
+    """Where the per-batch day summaries of a facts table are kept."""
+    return f"{facts_path.rstrip('/')}_days"
+
 
 def agent_day_updates(events: DataFrame) -> DataFrame:
     """Stateful per-day aggregation of log events, watermarked by :data:`LATENESS`.
@@ -68,8 +76,10 @@ def start_agent_day_facts(
 ) -> StreamingQuery:
     """Start the aggregation of both log streams into ``facts_path``.
 
-    Progress (offsets and state) is saved under ``checkpoint_path``, so a
-    restarted query resumes where it stopped. ``on_batch`` runs after each
+    Facts are written per batch and day; a small summary per batch (newest
+    event per day) goes to :func:`progress_path`. Progress (offsets and
+    state) is saved under ``checkpoint_path``, so a restarted query resumes
+    where it stopped. ``on_batch`` runs after each
     micro-batch's facts are written. With ``available_now`` the query
     processes what has arrived and stops.
     """
@@ -81,7 +91,12 @@ def start_agent_day_facts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, facts_path)
+        write_batch(batch, batch_id, facts_path, partition_by=["log_date"])
+        written = spark.read.schema(AGENT_DAY_FACTS).option("basePath", batch_path(facts_path, batch_id)).parquet(
+            batch_path(facts_path, batch_id)
+        )
+        summary = written.groupBy("log_date").agg(F.max("latest_event").alias("latest"))
+        write_batch(summary.coalesce(1), batch_id, progress_path(facts_path))
         if on_batch:
             on_batch(batch_id)
 
@@ -95,9 +110,18 @@ def start_agent_day_facts(
     return writer.start()
 
 
-def current_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    """Current statistics per tenant, login and day."""
-    return latest_per_key(spark, facts_path, AGENT_DAY_FACTS, FACT_KEYS)
+def current_facts(spark: SparkSession, facts_path: str, days: list | None = None) -> DataFrame:
+    """Current statistics per tenant, login and day; only the given days' folders when ``days`` is set."""
+    where = F.col("log_date").isin(days) if days is not None else None
+    return latest_per_key(spark, facts_path, AGENT_DAY_FACTS, FACT_KEYS, where)
+
+
+def days_seen(spark: SparkSession, facts_path: str) -> DataFrame:
+    """Every day with facts so far and the newest event time seen for it."""
+    rows = read_batches(spark, progress_path(facts_path), DAY_PROGRESS)
+    if rows is None:
+        return spark.createDataFrame([], DAY_PROGRESS)
+    return rows.groupBy("log_date").agg(F.max("latest").alias("latest"))
 
 
 def scorecard_from_facts(facts: DataFrame, dialer_users: DataFrame) -> DataFrame:

@@ -15,26 +15,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's updated rows under ``path/batch_id=<batch_id>``, replacing a replay."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch's output."""
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def latest_per_key(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
-) -> DataFrame:
-    """Current value per key: the row of the highest batch that updated it.
+def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's updated rows under ``path/batch_id=<batch_id>``, replacing a replay.
 
-    ``schema`` lists the written columns (without ``batch_id``). Keys compare
-    NULL equal to NULL, as in the aggregation that produced them.
+    ``partition_by`` adds folders inside the batch (for example per day), so
+    readers that need a few days skip the rest.
     """
+    writer = batch.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(path, batch_id))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All micro-batch rows written under ``path`` with their ``batch_id``; None before the first."""
     full = StructType(list(schema.fields)).add("batch_id", "long")
     try:
-        rows = spark.read.schema(full).option("basePath", path).parquet(path)
+        return spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], where: F.Column | None = None
+) -> DataFrame:
+    """Current value per key: the row of the highest batch that updated it.
+
+    ``schema`` lists the written columns (without ``batch_id``). Keys compare
+    NULL equal to NULL, as in the aggregation that produced them. ``where``
+    filters rows before the aggregation; on a partition column it prunes
+    folders.
+    """
+    rows = read_batches(spark, path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    if where is not None:
+        rows = rows.where(where)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
