@@ -327,3 +327,8 @@ def agent_week_trend(spark: SparkSession, source: str, day: Day = None, days: in
     """Weekly scorecard totals per agent with week-over-week change."""
     rows = scorecard.agent_scorecard(read_dialer_tables(spark, source), as_date(day), days)
     return reports.agent_week_trend(rows)
+
+
+def campaign_daily_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Calls, drops and bookings per tenant, day and campaign."""
+    return reports.campaign_daily_mix(read_dialer_tables(spark, source))

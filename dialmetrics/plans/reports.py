@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dialmetrics.functions.dates import as_date
 from dialmetrics.functions.numbers import ratio_half_up, units_of
 from dialmetrics.operators.agents import accounts
-from dialmetrics.operators.metrics import TIME_COLUMNS
+from dialmetrics.operators.metrics import ANSWERING_MACHINE_CODE, DROP_CODE, TIME_COLUMNS
 from dialmetrics.operators.statuses import status_flags
 from dialmetrics.operators.windows import day_window
 from dialmetrics.plans.scorecard import agent_day_stats
@@ -224,3 +224,32 @@ def agent_week_trend(scorecard: DataFrame) -> DataFrame:
             "dialer_hours_change"
         ),
     )
+
+
+def campaign_daily_mix(tables: DialerTables) -> DataFrame:
+    """Per tenant, day and campaign (NULL its own group), over all days: the scorecard's counts.
+
+    Calls, human-answered and dropped calls come from the call log; activity
+    rows, bookings and answering-machine outcomes from the activity log, with
+    the same code rules as the scorecard. Both logs are unioned and
+    aggregated once; no account lookup is made.
+    """
+    flags = status_flags(tables.system_statuses, tables.campaign_statuses)
+    calls = day_window(tables.call_log, "call_date", None).select(
+        "call_center", "log_date", "campaign_id", "status", F.lit(True).alias("is_call")
+    )
+    activity = day_window(tables.agent_log, "event_time", None).select(
+        "call_center", "log_date", "campaign_id", "status", F.lit(False).alias("is_call")
+    )
+    events = calls.unionByName(activity).join(
+        flags.select("call_center", "status", "human_answered", "sale"), ["call_center", "status"], "left"
+    )
+    call, act = F.col("is_call"), ~F.col("is_call")
+    return events.groupBy("call_center", "log_date", "campaign_id").agg(
+        F.count_if(call).alias("calls"),
+        F.count_if(call & F.coalesce(F.col("human_answered"), F.lit(False))).alias("human_answered_calls"),
+        F.count_if(call & (F.col("status") == F.lit(DROP_CODE))).alias("drop_calls"),
+        F.count_if(act).alias("activity_rows"),
+        F.count_if(act & F.coalesce(F.col("sale"), F.lit(False))).alias("booked_calls"),
+        F.count_if(act & (F.col("status") == F.lit(ANSWERING_MACHINE_CODE))).alias("answering_machine_calls"),
+    )
