@@ -126,3 +126,44 @@ def tenant_sources(
     for part in parts:
         rows = part if rows is None else rows.unionByName(part)
     return rows, failed
+
+
+def stage_tenant_sources(
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    target: str,
+    day: dt.date | str | None = None,
+    table: str = "call_log",
+    name: str = "call_log",
+    options: Mapping[str, str] | None = None,
+    tenants_per_batch: int = 50,
+    extract=tenant_day_extract,
+) -> dict[str, str]:
+    """Copy one day of a log table from many tenants' databases into ``target``, in batches.
+
+    Each batch unions a bounded number of tenant reads, so no plan grows with
+    the number of tenants, and writes them partitioned by ``call_center`` and
+    ``log_date`` with dynamic partition overwrite: re-running a day replaces
+    its tenant-day folders instead of adding to them. Unreachable tenants are
+    skipped and returned with their errors; the others are staged.
+    ``extract`` reads one tenant-day (by default over JDBC).
+    """
+    day = as_date(day)
+    ts_col = TIME_COLUMN[name]
+    tenants = list(sources)
+    failed: dict[str, str] = {}
+    for start in range(0, len(tenants), tenants_per_batch):
+        rows = None
+        for tenant in tenants[start : start + tenants_per_batch]:
+            try:
+                part = extract(spark, tenant, sources[tenant], day, table, name, options)
+            except Exception as err:
+                failed[tenant] = str(err)
+                continue
+            rows = part if rows is None else rows.unionByName(part)
+        if rows is None:
+            continue
+        rows.withColumn("log_date", F.to_date(ts_col)).write.partitionBy("call_center", "log_date").mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").parquet(f"{target.rstrip('/')}/{name}")
+    return failed
