@@ -57,3 +57,24 @@ def test_upsert_treats_null_names_as_equal(spark, scratch):
     history.upsert_history(spark, day_rows, path)
     history.upsert_history(spark, day_rows, path)
     assert rows(history.read_history(spark, path)) == rows(day_rows)
+
+
+def test_restatement_rewrites_only_changed_tenant_days(spark, scratch):
+    from dialmetrics.sources.tables import DialerTables
+
+    t, reg = fixture.tables(spark), fixture.registry(spark)
+    path = f"{scratch}/history"
+    # The load ran before u1's last activity row of the day arrived.
+    early = DialerTables(
+        t.call_log,
+        t.agent_log.where(~((F.col("user") == "u1") & (F.col("status") == "A") & (F.col("call_center") == "east"))),
+        t.dialer_users, t.system_statuses, t.campaign_statuses,
+    )
+    active = loads.loadable_tenants(reg)
+    history.append_history(agent_scorecard(early.restricted_to(active), fixture.DAY), path)
+    report = {(r.call_center, r.log_date): r for r in loads.late_row_restatement(spark, t, reg, path, fixture.DAY, 1).collect()}
+    assert set(report) == {("east", fixture.DAY)}
+    assert report[("east", fixture.DAY)].rows_removed == 1 and report[("east", fixture.DAY)].rows_added == 1
+    assert rows(history.read_history(spark, path)) == rows(agent_scorecard(t.restricted_to(active), fixture.DAY))
+    again = loads.late_row_restatement(spark, t, reg, path, fixture.DAY, 1).collect()
+    assert again == []
