@@ -78,3 +78,17 @@ def test_restatement_rewrites_only_changed_tenant_days(spark, scratch):
     assert rows(history.read_history(spark, path)) == rows(agent_scorecard(t.restricted_to(active), fixture.DAY))
     again = loads.late_row_restatement(spark, t, reg, path, fixture.DAY, 1).collect()
     assert again == []
+
+
+def test_backfill_empties_a_day_that_has_no_rows_left(spark, scratch):
+    t, reg = fixture.tables(spark), fixture.registry(spark)
+    path = f"{scratch}/history"
+    lonely = dt.date(2024, 1, 10)
+    ghost = agent_scorecard(t, fixture.DAY).where(F.col("call_center") == "east").withColumn("log_date", F.lit(lonely))
+    history.append_history(ghost, path)
+    history.append_history(agent_scorecard(t, fixture.DAY), path)
+    out = rows(loads.scorecard_backfill(spark, t, reg, path, lonely, 1))
+    assert out == Counter()
+    after = history.read_history(spark, path)
+    assert after.where(F.col("log_date") == F.lit(lonely)).count() == 0
+    assert rows(after) == rows(agent_scorecard(t, fixture.DAY))
