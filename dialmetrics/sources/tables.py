@@ -68,3 +68,14 @@ def read_dialer_tables(spark: SparkSession, folder: str) -> DialerTables:
         system_statuses=read_export(spark, folder, "system_statuses"),
         campaign_statuses=read_export(spark, folder, "campaign_statuses"),
     )
+
+
+def register_views(spark: SparkSession, folder: str, names=tuple(schemas.RAW_TABLES)) -> list[str]:
+    """Register the exports of a folder as temporary views named after their tables.
+
+    Lets analysts query the same declared-schema tables with ``spark.sql``;
+    returns the view names.
+    """
+    for name in names:
+        read_export(spark, folder, name).createOrReplaceTempView(name)
+    return list(names)

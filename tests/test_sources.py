@@ -42,3 +42,12 @@ def test_command_line_stage_then_load(spark, sf0001, scratch):
     assert Counter(map(tuple, read_history(spark, history).collect())) == Counter(
         map(tuple, read_history(spark, direct).collect())
     )
+
+
+def test_views_serve_sql(spark, sf0001):
+    from dialmetrics.sources.tables import read_export, register_views
+
+    assert "call_log" in register_views(spark, sf0001)
+    got = spark.sql("SELECT call_center, COUNT(*) AS n FROM call_log GROUP BY call_center").collect()
+    want = read_export(spark, sf0001, "call_log").groupBy("call_center").count().collect()
+    assert {(r.call_center, r.n) for r in got} == {(r.call_center, r["count"]) for r in want}
