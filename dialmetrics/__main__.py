@@ -35,6 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--day", default=None, help="day to load (default: yesterday)")
     parser.add_argument("--days", type=int, default=1, help="number of days for backfill and restate")
     parser.add_argument("--failed", nargs="*", default=[], help="tenants whose source could not be read")
+    parser.add_argument(
+        "--strict-registry", action="store_true", help="stop when a tenant is listed on several active rows"
+    )
     args = parser.parse_args(argv)
 
     spark = build_session("dialmetrics-" + args.command)
@@ -50,7 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     registry = read_export(spark, args.source, "registry")
     day = as_date(args.day)
     if args.command == "daily-load":
-        rows, audit = loads.daily_scorecard_load(spark, tables, registry, args.history, day, args.failed)
+        rows, audit = loads.daily_scorecard_load(
+            spark, tables, registry, args.history, day, args.failed, strict_registry=args.strict_registry
+        )
         print(f"{args.command} {day}: {rows.count()} rows")
         audit.show(truncate=False)
     elif args.command == "resume":

@@ -77,3 +77,15 @@ def test_failed_tenant_writes_nothing(spark, scratch):
     rows, audit = loads.daily_scorecard_load(spark, t, reg, f"{scratch}/h", fixture.DAY, failed=["west"])
     assert {r.call_center for r in rows.collect()} == {"east"}
     assert {(r.call_center, r.outcome) for r in audit.collect()} >= {("west", "failed"), ("east", "loaded")}
+
+
+def test_strict_registry_stops_on_repeated_tenants(spark, scratch):
+    import pytest
+
+    t = fixture.tables(spark)
+    reg = fixture.registry(spark)
+    doubled = reg.unionByName(reg.where(F.col("pr") == "east"))
+    with pytest.raises(ValueError, match="east"):
+        loads.daily_scorecard_load(spark, t, doubled, f"{scratch}/h", fixture.DAY, strict_registry=True)
+    rows, _ = loads.daily_scorecard_load(spark, t, doubled, f"{scratch}/h2", fixture.DAY)
+    assert as_set(rows) == fixture.EXPECTED and rows.count() == len(fixture.EXPECTED)
