@@ -50,3 +50,13 @@ def test_day_filter_reaches_the_scan(spark, sf001):
         assert f"LessThan({col},2024-03-01T00:00)" in pushed
         schema = next(line for line in scan.splitlines() if line.startswith("ReadSchema"))
         assert "comments" not in schema and "phone_number" not in schema and "sub_status" not in schema
+
+
+def test_both_logs_share_one_exchange(spark, sf001):
+    """Logs are shuffled once, together; the other two exchanges are the small lookups."""
+    plan = formatted_plan(jobs.agent_scorecard(spark, sf001, "2024-02-29"))
+    nodes = [b for b in re.split(r"\n(?=\(\d+\) )", plan) if b.startswith("(")]
+    shuffles = [b for b in nodes if b.splitlines()[0].split(")", 1)[1].strip() == "Exchange"]
+    keyed = [b for b in shuffles if "log_date" in b and "agent_key" in b]
+    assert len(keyed) == 1
+    assert len(shuffles) == 3
