@@ -5,11 +5,15 @@
     python -m dialmetrics backfill   --source DIR --history DIR --day YYYY-MM-DD --days N
     python -m dialmetrics restate    --source DIR --history DIR --day YYYY-MM-DD --days N
     python -m dialmetrics stage      --source DIR --target DIR
+    python -m dialmetrics audit      --source DIR --target DIR
 
 ``--source`` holds the exports (``<table>.parquet``); with ``--staged DIR``
 the logs and lookups are read from a folder written by ``stage`` instead,
 which lets a daily run open only the active tenants' folders of its days.
-The day defaults to yesterday. The session comes from ``spark-submit`` (master, resources and
+``audit`` writes the registry and log quality reports under ``--target``,
+one Parquet table per report.
+The day defaults to yesterday. ``stage`` and ``audit`` refuse to write into an existing folder.
+The session comes from ``spark-submit`` (master, resources and
 ``spark.checkpoint.dir``, which must name a folder shared by all executors).
 """
 
@@ -18,6 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from dialmetrics import jobs
 from dialmetrics.functions.dates import as_date
 from dialmetrics.plans import loads
 from dialmetrics.session import build_session, checkpoint_root
@@ -25,9 +30,22 @@ from dialmetrics.sources.staging import read_staged_tables, stage_exports
 from dialmetrics.sources.tables import read_dialer_tables, read_export
 
 
+#: Quality reports written by ``audit``, each a job over the export folder.
+AUDITS = {
+    "header_audit": jobs.header_audit,
+    "duplicate_active_tenants": jobs.duplicate_active_tenants,
+    "unmapped_status_codes": jobs.unmapped_status_codes,
+    "status_code_conflicts": jobs.status_code_conflicts,
+    "duplicate_log_rows": jobs.duplicate_log_rows,
+    "duplicate_agent_names": jobs.duplicate_agent_names,
+    "unknown_agent_activity": jobs.unknown_agent_activity,
+    "login_case_variants": jobs.login_case_variants,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dialmetrics", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=["daily-load", "resume", "backfill", "restate", "stage"])
+    parser.add_argument("command", choices=["daily-load", "resume", "backfill", "restate", "stage", "audit"])
     parser.add_argument("--source", required=True, help="folder of dialer and registry exports")
     parser.add_argument("--history", help="history table location")
     parser.add_argument("--staged", default=None, help="read logs and lookups from this staged folder")
@@ -41,10 +59,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session("dialmetrics-" + args.command)
-    if args.command == "stage":
+    if args.command in ("stage", "audit"):
         if not args.target:
-            parser.error("stage needs --target")
-        stage_exports(spark, args.source, args.target)
+            parser.error(f"{args.command} needs --target")
+        if args.command == "stage":
+            stage_exports(spark, args.source, args.target)
+        else:
+            for name, job in AUDITS.items():
+                job(spark, args.source).write.mode("errorifexists").parquet(f"{args.target.rstrip('/')}/{name}")
         return 0
     if not args.history:
         parser.error(f"{args.command} needs --history")

@@ -51,3 +51,15 @@ def test_views_serve_sql(spark, sf0001):
     got = spark.sql("SELECT call_center, COUNT(*) AS n FROM call_log GROUP BY call_center").collect()
     want = read_export(spark, sf0001, "call_log").groupBy("call_center").count().collect()
     assert {(r.call_center, r.n) for r in got} == {(r.call_center, r["count"]) for r in want}
+
+
+def test_command_line_audit(spark, sf0001, scratch):
+    from dialmetrics import jobs
+    from dialmetrics.__main__ import AUDITS
+
+    target = os.path.join(scratch, "audit")
+    assert main(["audit", "--source", sf0001, "--target", target]) == 0
+    for name in AUDITS:
+        assert os.path.isdir(os.path.join(target, name))
+    written = spark.read.parquet(os.path.join(target, "unmapped_status_codes"))
+    assert written.count() == jobs.unmapped_status_codes(spark, sf0001).count()
