@@ -68,6 +68,7 @@ def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: Mat
         key(F.col("user")).alias("agent_key"),
         F.col("call_date").alias("at"),
         F.lit(True).alias("is_call"),
+        F.lit(False).alias("is_activity"),
         key(F.col("status")).alias("status_key"),
         *[nothing.alias(c) for c in TIME_COLUMNS],
     )
@@ -76,12 +77,13 @@ def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: Mat
         key(F.col("user")).alias("agent_key"),
         F.col("event_time").alias("at"),
         F.lit(False).alias("is_call"),
+        F.lit(True).alias("is_activity"),
         key(F.col("status")).alias("status_key"),
         *TIME_COLUMNS,
     )
     events = call_events.unionByName(activity_events)
     codes = flags.select("call_center", F.col("status").alias("status_key"), "human_answered", "sale")
-    return events.join(codes, ["call_center", "status_key"], "left").withColumn("is_activity", ~F.col("is_call"))
+    return events.join(codes, ["call_center", "status_key"], "left")
 
 
 def stat_aggregates(key: MatchKey = exact_key) -> list[F.Column]:
