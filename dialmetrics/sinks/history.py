@@ -43,11 +43,12 @@ def _writer(rows: DataFrame):
     """Rows grouped by partition before writing, so each tenant-day lands in one file.
 
     A tenant-day holds one row per agent and name, so no group is large. The
-    number of writer tasks is fixed (the session's shuffle partitions) rather
-    than left to adaptive coalescing, which would merge the small groups into
-    one task that writes every tenant's file in turn.
+    number of writer tasks is fixed at the cluster's default parallelism
+    (one task per core) rather than left to adaptive coalescing, which would
+    merge the small groups into one task that writes every tenant's file in
+    turn.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return history_rows(rows).repartition(tasks, *HISTORY_PARTITIONS).write.partitionBy(*HISTORY_PARTITIONS)
 
 
