@@ -60,3 +60,17 @@ def test_hourly_volume(spark, scratch):
         hourly.start_hourly_call_volume(spark, f"{scratch}/in/call_log", out, chk, files_per_trigger=1).awaitTermination()
     got = {(r.call_center, r.calls, r.drops) for r in hourly.hourly_call_volume(spark, out).collect()}
     assert got == {("east", 7, 2), ("west", 1, 1)}
+
+
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    from dialmetrics.schemas import struct_of
+    from dialmetrics.streaming.sinks import latest_per_key, write_batch
+
+    schema = struct_of("k string, v bigint")
+    path = f"{scratch}/out"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, path)
+    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
+    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
+    got = {(r.k, r.v) for r in latest_per_key(spark, path, schema, ["k"]).collect()}
+    assert got == {("a", 2), ("b", 1)}
+    assert latest_per_key(spark, f"{scratch}/nothing", schema, ["k"]).count() == 0
