@@ -76,8 +76,9 @@ def start_agent_day_facts(
 ) -> StreamingQuery:
     """Start the aggregation of both log streams into ``facts_path``.
 
-    Facts are written per batch and day; a small summary per batch (newest
-    event per day) goes to :func:`progress_path`. Progress (offsets and
+    Facts are written per batch and day, one file per day (a day's updated
+    keys are bounded by its agents); a small summary per batch (newest event
+    per day) goes to :func:`progress_path`. Progress (offsets and
     state) is saved under ``checkpoint_path``, so a restarted query resumes
     where it stopped. ``on_batch`` runs after each
     micro-batch's facts are written. With ``available_now`` the query
@@ -91,7 +92,7 @@ def start_agent_day_facts(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, facts_path, partition_by=["log_date"])
+        write_batch(batch.repartition("log_date"), batch_id, facts_path, partition_by=["log_date"])
         written = spark.read.schema(AGENT_DAY_FACTS).option("basePath", batch_path(facts_path, batch_id)).parquet(
             batch_path(facts_path, batch_id)
         )
