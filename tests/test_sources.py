@@ -63,3 +63,29 @@ def test_command_line_audit(spark, sf0001, scratch):
         assert os.path.isdir(os.path.join(target, name))
     written = spark.read.parquet(os.path.join(target, "unmapped_status_codes"))
     assert written.count() == jobs.unmapped_status_codes(spark, sf0001).count()
+
+
+def test_command_line_stream_load(spark, sf0001, scratch):
+    from collections import Counter
+
+
+    from dialmetrics.plans.scorecard import agent_scorecard
+    from dialmetrics.sources.tables import read_dialer_tables, read_export
+
+    calls, activity = os.path.join(scratch, "in_calls"), os.path.join(scratch, "in_activity")
+    read_export(spark, sf0001, "call_log").write.parquet(calls)
+    read_export(spark, sf0001, "agent_log").write.parquet(activity)
+    history = os.path.join(scratch, "history")
+    args = [
+        "stream-load", "--source", sf0001, "--calls", calls, "--activity", activity,
+        "--facts", os.path.join(scratch, "facts"), "--progress", os.path.join(scratch, "progress"),
+        "--history", history, "--available-now", "--finish",
+    ]
+    assert main(args) == 0
+    registry = read_export(spark, sf0001, "registry")
+    from dialmetrics.plans.loads import loadable_tenants
+
+    expected = agent_scorecard(read_dialer_tables(spark, sf0001), None).join(
+        loadable_tenants(registry), "call_center", "left_semi"
+    )
+    assert Counter(map(tuple, read_history(spark, history).collect())) == Counter(map(tuple, expected.collect()))
