@@ -74,3 +74,20 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     got = {(r.k, r.v) for r in latest_per_key(spark, path, schema, ["k"]).collect()}
     assert got == {("a", 2), ("b", 1)}
     assert latest_per_key(spark, f"{scratch}/nothing", schema, ["k"]).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, scratch):
+    t = fixture.tables(spark)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out, chk = f"{scratch}/hourly", f"{scratch}/chk"
+        for part in (0, 1):
+            _feed(t, scratch, part)
+            hourly.start_hourly_call_volume(spark, f"{scratch}/in/call_log", out, chk, files_per_trigger=1).awaitTermination()
+        got = {(r.call_center, r.window_start, r.calls) for r in hourly.hourly_call_volume(spark, out).collect()}
+        noon = fixture.ts("2024-01-15 12:00:00")
+        assert got == {("east", noon, 7), ("west", noon, 1)}
+        assert rows(agent_scorecard(t, fixture.DAY).where(F.col("call_center") != "off")) == Counter(fixture.EXPECTED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
