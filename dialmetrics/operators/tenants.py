@@ -7,7 +7,7 @@ missing cell counting as ``''``: ``'n'``, ``'No'`` and ``' '`` all pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,21 @@ def tenant_union(log: DataFrame, registry: DataFrame) -> DataFrame:
     return log.join(active_tenant_names(registry), "call_center", "left_semi")
 
 
+def union_tenants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One table from the same table of several tenants, each row tagged with its tenant.
+
+    ``tables`` maps a tenant name to that tenant's rows (without a tenant
+    column); duplicates are kept, and columns are matched by name.
+    """
+    tagged = [df.select(F.lit(name).alias("call_center"), *df.columns) for name, df in tables.items()]
+    if not tagged:
+        raise ValueError("no tenant tables to combine")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def header_audit(sheet_headers: DataFrame, allowed: Sequence[str] = ALLOWED_REGISTRY_HEADERS) -> DataFrame:
     """Per export, the distinct non-blank header cells outside ``allowed``, sorted.
 

@@ -94,3 +94,12 @@ def test_header_audit(spark):
     assert got == {
         "s1": ([], True), "s2": ([], True), "s3": (["Bogus", "server ip"], False), "s4": ([], True), "s5": (None, None),
     }
+
+
+def test_union_tenants_tags_rows(spark):
+    from dialmetrics.operators.tenants import union_tenants
+
+    a = spark.createDataFrame([("x", 1), ("x", 1)], "k string, v int")
+    b = spark.createDataFrame([(2, "y")], "v int, k string")
+    got = sorted(tuple(r) for r in union_tenants({"east": a, "west": b}).collect())
+    assert got == [("east", "x", 1), ("east", "x", 1), ("west", "y", 2)]
