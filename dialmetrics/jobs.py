@@ -18,7 +18,7 @@ from dialmetrics.functions.dates import as_date, month_days
 from dialmetrics.operators import agents, labels, metrics, quality, statuses, tenants
 from dialmetrics.operators.windows import day_window, status_filter
 from dialmetrics.plans import reports, scorecard
-from dialmetrics.sources.registry import read_registry, registry_scan
+from dialmetrics.sources.registry import scan_registry
 from dialmetrics.sources.tables import read_dialer_tables, read_export, table_path
 
 Day = dt.date | str | None
@@ -200,7 +200,7 @@ def total_dialer_time(spark: SparkSession, source: str, day: Day = None) -> Data
 def registry_export(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
     """The registry export's used columns, blanks as ``''`` (Parquet or CSV export)."""
     path = table_path(source, "registry") if fmt == "parquet" else source
-    return registry_scan(read_registry(spark, path, fmt))
+    return scan_registry(spark, path, fmt)
 
 
 def active_tenants(spark: SparkSession, source: str) -> DataFrame:

@@ -46,3 +46,8 @@ def registry_scan(registry: DataFrame) -> DataFrame:
         value = F.col(f"`{found}`").cast("string") if found else F.lit(None).cast("string")
         cols.append(F.coalesce(value, F.lit("")).alias(out))
     return registry.select(*cols)
+
+
+def scan_registry(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a registry export and keep the used columns, blanks as ``''``."""
+    return registry_scan(read_registry(spark, path, fmt))
