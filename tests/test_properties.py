@@ -55,7 +55,7 @@ SECONDS = st.one_of(st.none(), st.integers(min_value=-1, max_value=90000))
 FLAG = st.sampled_from(["Y", "N", "y", None])
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     calls=st.lists(st.tuples(TENANTS, LOGINS, TIMES, CODES), max_size=25),
     activity=st.lists(st.tuples(TENANTS, LOGINS, TIMES, CODES, SECONDS, SECONDS, SECONDS, SECONDS, SECONDS), max_size=25),
@@ -97,3 +97,6 @@ def test_random_tables_match_the_statement(spark, calls, activity, users, system
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
     want = Counter(con.execute(load_sql(plans.__file__, "agent_scorecard", day=DAY)).fetchall())
     assert got == want
+    lenient = Counter(map(tuple, plans.agent_scorecard_lenient(t, DAY).collect()))
+    lenient_want = Counter(con.execute(load_sql(plans.__file__, "agent_scorecard_case_insensitive", day=DAY)).fetchall())
+    assert lenient == lenient_want
