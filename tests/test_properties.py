@@ -100,3 +100,76 @@ def test_random_tables_match_the_statement(spark, calls, activity, users, system
     lenient = Counter(map(tuple, plans.agent_scorecard_lenient(t, DAY).collect()))
     lenient_want = Counter(con.execute(load_sql(plans.__file__, "agent_scorecard_case_insensitive", day=DAY)).fetchall())
     assert lenient == lenient_want
+
+
+def _host_by_rule(text):
+    """The host rule written out directly: first scheme occurrence, then the longest host run."""
+    if text is None:
+        return None
+    starts = [i for i in range(len(text)) if text.startswith("http://", i) or text.startswith("https://", i)]
+    if not starts:
+        return None
+    i = starts[0]
+    i += len("https://") if text.startswith("https://", i) else len("http://")
+    j = i
+    while j < len(text) and (text[j].isalnum() or text[j] in "_.-"):
+        j += 1
+    return text[i:j] or None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="htps:/.-_@ü1H xé", max_size=24)), min_size=1, max_size=60))
+def test_url_host_matches_the_rule(spark, texts):
+    from dialmetrics.functions.urls import url_host
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, url string")
+    got = {r.i: r.host for r in df.select("i", url_host(F.col("url")).alias("host")).collect()}
+    assert got == {i: _host_by_rule(t) for i, t in enumerate(texts)}
+
+
+def _ymd_by_rule(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(p) for p in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def _sheet_by_rule(text):
+    import re
+
+    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    if text is None or not re.fullmatch(r"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", text):
+        return None
+    d, mon, y = text.split("-")
+    if mon.lower() not in months:
+        return None
+    try:
+        return dt.date(int(y), months.index(mon.lower()) + 1, int(d))
+    except ValueError:
+        return None
+
+
+DATE_TEXT = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d, sep: f"{y}{sep}{m}{sep}{d}", st.sampled_from(["2023", "2024", "0999", "24"]),
+              st.sampled_from(["1", "01", "2", "02", "12", "13", "00"]), st.sampled_from(["1", "29", "30", "31", "00", "5"]),
+              st.sampled_from(["-", "/", "-"])),
+    st.builds(lambda d, m, y: f"{d}-{m}-{y}", st.sampled_from(["1", "05", "29", "30", "31", "00", "5 "]),
+              st.sampled_from(["Jan", "feb", "FEB", "Mar", "March", "Sep", "Sept", "xyz"]), st.sampled_from(["2024", "2023", "24"])),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(DATE_TEXT, min_size=1, max_size=60))
+def test_date_parsing_matches_the_rules(spark, texts):
+    from dialmetrics.functions.dates import parse_sheet_title, parse_ymd
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    rows_ = df.select("i", parse_ymd(F.col("v")).alias("ymd"), parse_sheet_title(F.col("v")).alias("sheet")).collect()
+    assert {r.i: r.ymd for r in rows_} == {i: _ymd_by_rule(t) for i, t in enumerate(texts)}
+    assert {r.i: r.sheet for r in rows_} == {i: _sheet_by_rule(t) for i, t in enumerate(texts)}
