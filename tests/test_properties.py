@@ -173,3 +173,29 @@ def test_date_parsing_matches_the_rules(spark, texts):
     rows_ = df.select("i", parse_ymd(F.col("v")).alias("ymd"), parse_sheet_title(F.col("v")).alias("sheet")).collect()
     assert {r.i: r.ymd for r in rows_} == {i: _ymd_by_rule(t) for i, t in enumerate(texts)}
     assert {r.i: r.sheet for r in rows_} == {i: _sheet_by_rule(t) for i, t in enumerate(texts)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=80))
+def test_ratio_rounding_matches_decimal_half_up(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from dialmetrics.functions.numbers import ratio_half_up
+
+    df = spark.createDataFrame([(i, n, d) for i, (n, d) in enumerate(pairs)], "i int, n long, d long")
+    got = {r.i: r.q for r in df.select("i", ratio_half_up(F.col("n"), F.col("d")).alias("q")).collect()}
+    want = {
+        i: float((Decimal(n) / Decimal(d)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+        for i, (n, d) in enumerate(pairs)
+    }
+    assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2100, 12, 31)), min_size=1, max_size=80))
+def test_report_labels_match_strftime(spark, days):
+    from dialmetrics.functions.dates import book_title, sheet_label
+
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "i int, d date")
+    got = {r.i: (r.s, r.b) for r in df.select("i", sheet_label(F.col("d")).alias("s"), book_title(F.col("d"), "Agents").alias("b")).collect()}
+    assert got == {i: (d.strftime("%d-%b-%Y"), "Agents " + d.strftime("%b-%Y")) for i, d in enumerate(days)}
