@@ -199,3 +199,23 @@ def test_report_labels_match_strftime(spark, days):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "i int, d date")
     got = {r.i: (r.s, r.b) for r in df.select("i", sheet_label(F.col("d")).alias("s"), book_title(F.col("d"), "Agents").alias("b")).collect()}
     assert got == {i: (d.strftime("%d-%b-%Y"), "Agents " + d.strftime("%b-%Y")) for i, d in enumerate(days)}
+
+
+HEADER_CELLS = st.sampled_from(["pr", "Server IP", "server ip", "Activate Report ", "Activate Report", "", "Bogus", "Notes", "Live Date", None])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.lists(HEADER_CELLS, max_size=8)), min_size=1, max_size=40))
+def test_header_audit_matches_the_rule(spark, headers):
+    from dialmetrics.operators.tenants import ALLOWED_REGISTRY_HEADERS, header_audit
+
+    df = spark.createDataFrame([(f"s{i}", h) for i, h in enumerate(headers)], "source string, header array<string>")
+    got = {r.source: (r.unknown, r.valid) for r in header_audit(df).collect()}
+
+    def rule(header):
+        if header is None:
+            return None, None
+        unknown = sorted({c for c in header if c and c not in ALLOWED_REGISTRY_HEADERS})
+        return unknown, not unknown
+
+    assert got == {f"s{i}": rule(h) for i, h in enumerate(headers)}
