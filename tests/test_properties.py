@@ -219,3 +219,22 @@ def test_header_audit_matches_the_rule(spark, headers):
         return unknown, not unknown
 
     assert got == {f"s{i}": rule(h) for i, h in enumerate(headers)}
+
+
+FLAG_CELLS = st.sampled_from(["Y", "N", "", None, "n", "No", "y", "Yes", " ", "Y "])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "b ", None]), st.sampled_from(["10.0.0.1", "", None]), FLAG_CELLS), min_size=1, max_size=40))
+def test_active_tenants_match_the_deny_list(spark, registry_rows):
+    from dialmetrics.operators.tenants import active_tenants
+
+    rows_ = [(i, pr, ip, flag) for i, (pr, ip, flag) in enumerate(registry_rows)]
+    df = spark.createDataFrame(rows_, "i int, pr string, server_ip string, activate_report string")
+    got = Counter(map(tuple, active_tenants(df.drop("i")).collect()))
+    want = Counter(
+        (pr or "", ip or "", flag or "")
+        for _, pr, ip, flag in rows_
+        if (ip or "") != "" and (flag or "") not in ("", "N")
+    )
+    assert got == want
