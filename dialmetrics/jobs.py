@@ -332,3 +332,8 @@ def agent_week_trend(spark: SparkSession, source: str, day: Day = None, days: in
 def campaign_daily_mix(spark: SparkSession, source: str) -> DataFrame:
     """Calls, drops and bookings per tenant, day and campaign."""
     return reports.campaign_daily_mix(read_dialer_tables(spark, source))
+
+
+def hourly_call_volume(spark: SparkSession, source: str) -> DataFrame:
+    """Calls and dropped calls per tenant and hour, over all days."""
+    return reports.hourly_call_volume(read_export(spark, source, "call_log"))

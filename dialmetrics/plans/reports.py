@@ -253,3 +253,25 @@ def campaign_daily_mix(tables: DialerTables) -> DataFrame:
         F.count_if(act & F.coalesce(F.col("sale"), F.lit(False))).alias("booked_calls"),
         F.count_if(act & (F.col("status") == F.lit(ANSWERING_MACHINE_CODE))).alias("answering_machine_calls"),
     )
+
+
+def hourly_call_volume(call_log: DataFrame) -> DataFrame:
+    """Calls and dropped calls per tenant and wall-clock hour, over all days.
+
+    The batch counterpart of the streaming hourly volume, with the same
+    columns, for rebuilding a live dashboard from the full log.
+    """
+    ts = F.col("call_date")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    per_hour = (
+        call_log.where(ts.isNotNull())
+        .groupBy("call_center", hour.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(F.col("status") == F.lit(DROP_CODE)).alias("drops"),
+        )
+    )
+    return per_hour.select(
+        "call_center", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "calls", "drops",
+    )
