@@ -35,6 +35,8 @@ from dialmetrics.llm.words import mixed, shingle_sets
 PERCENT = 80
 #: Cells of the table of shingle counts that orders prefixes; it fits any driver whatever the corpus.
 CELLS = 1 << 16
+#: Bits of the filter that keeps texts without candidates out of the joins; false positives only cost space.
+FILTER_BITS = 1 << 25
 #: Signature words of 64 bits.
 SIGNATURE = 8
 #: Hubs that the rows of one list are compared with.
@@ -43,25 +45,31 @@ BITS = [f"s{i}" for i in range(SIGNATURE)]
 
 
 def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row ``(doc_id, class, size)`` per text, and this task's shingle counts as rows ``(cell, count)``."""
+    """A row per text with its class, size and signature, and this task's shingle counts as rows ``(cell, count)``.
+
+    Each bit of a signature is the parity of the shingles in its part of the hash range.
+    """
     counts = np.zeros(CELLS, dtype=np.int64)
-    names = ["doc_id", "class", "size", "cell", "count"]
+    names = ["doc_id", "class", "size", "cell", "count", *BITS]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), *[pa.int64()] * SIGNATURE)
 
     def rows(*columns) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
         return pa.RecordBatch.from_arrays([c.cast(k) for c, k in zip(columns, kinds)], names)
 
     for batch in batches:
-        classes, sizes = [], []
+        classes, sizes, signs = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
             classes.append(_class_of(shingles))
             sizes.append(len(shingles))
+            bits = np.bincount((shingles >> np.uint64(20)) % np.uint64(64 * SIGNATURE), minlength=64 * SIGNATURE) & 1
+            signs.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
         none = pa.nulls(len(sizes))
-        yield rows(batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes), none, none)
+        words = [pa.array(np.ascontiguousarray(w)) for w in np.array(signs).reshape(-1, SIGNATURE).T]
+        yield rows(batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes), none, none, *words)
     cells = np.flatnonzero(counts)
     none = pa.nulls(len(cells))
-    yield rows(none, none, none, pa.array(cells), pa.array(counts[cells]))
+    yield rows(none, none, none, pa.array(cells), pa.array(counts[cells]), *[none] * SIGNATURE)
 
 
 def _class_of(shingles: np.ndarray) -> int | None:
@@ -103,23 +111,30 @@ def _prefixes(percent: int, ranks):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole sets as ``(class, size, shingles, s0, ...)``; the signature has the parity of the shingles per bit."""
-    for batch in batches:
-        owner, sets, signs = [], [], []
-        for s in shingle_sets(batch.column(0)):
-            owner.append(_class_of(s))
-            sets.append(s.view(np.int64))
-            bits = (np.bincount((s >> np.uint64(20)) % np.uint64(64 * SIGNATURE), minlength=64 * SIGNATURE) & 1).astype(np.uint8)
-            signs.append(np.packbits(bits).view(np.int64))
-        if not owner:
-            continue
-        lengths = np.array([len(s) for s in sets])
-        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))
-        columns = [pa.array(owner, pa.int64()), pa.array(lengths.astype(np.int32)), lists]
-        columns += [pa.array(np.ascontiguousarray(b)) for b in np.array(signs).T]
-        yield pa.RecordBatch.from_arrays(columns, ["class", "size", "shingles", *BITS])
+def _picked(wanted):
+    """The rows whose ``cell`` is set in a bitmap: a cheap filter ahead of a join."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted.value, dtype=np.uint8)
+        for batch in batches:
+            cell = batch.column(0).to_numpy()
+            yield batch.filter(pa.array((bits[cell >> 3] >> (cell & 7) & 1).astype(bool)))
+
+    return run
+
+
+def _similar(percent: int):
+    """The pairs ``(a, b, x, y)`` of texts whose whole sets are similar enough, as ``(a, b)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+
+    return run
 
 
 def _added(terms: list[Column]) -> Column:
@@ -138,13 +153,29 @@ def _most_apart(a: str, b: str, percent: int) -> Column:
     return (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent) / (100 + percent)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _differ(a: str, b: str) -> Column:
+    """Shingles that two sets surely don't share, by their signatures."""
+    return _added([F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in BITS])
+
+
+def _verified(pairs: DataFrame, members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes whose whole sets are similar enough."""
-    a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    counted = pairs.join(a, "a").join(b, "b").select("a", "b", common.alias("n"), (F.size("x") + F.size("y")).alias("m"))
-    return counted.where(100 * F.col("n") >= percent * (F.col("m") - F.col("n"))).select("a", "b")
+    ids = members.select("class", "doc_id")
+    pairs = saved(
+        pairs.join(ids.toDF("a", "x_id"), "a").join(ids.toDF("b", "y_id"), "b").select("a", "b", "x_id", "y_id"), "pairs"
+    )
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    cells = pairs.select(F.explode(F.array("x_id", "y_id")).alias("doc_id")).select((cell + 1).alias("cell"))  # bitmaps count from 1
+    parts = cells.groupBy(F.bitmap_bucket_number("cell").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
+    bitmap = bytearray(FILTER_BITS // 8)
+    for n, bits in parts.collect():  # FILTER_BITS in all
+        bitmap[(n - 1) * len(bits) : n * len(bits)] = bits
+    wanted = rows.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    texts = rows.select(cell.cast("int").alias("cell"), "doc_id", "text").mapInArrow(
+        _picked(wanted), "cell int, doc_id long, text string"
+    )
+    x, y = (texts.select(F.col("doc_id").alias(f"{v}_id"), F.col("text").alias(v)) for v in "xy")
+    return pairs.join(x, "x_id").join(y, "y_id").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
 
 def _shared_prefixes(rows: DataFrame, ranks, percent: int) -> DataFrame:
@@ -159,29 +190,36 @@ def _shared_prefixes(rows: DataFrame, ranks, percent: int) -> DataFrame:
     return placed.where((F.col("previous") != F.col("class")) | first_of_class).select("shingle", "class", "size")
 
 
-def _hub_pairs(members: DataFrame, shared: DataFrame) -> DataFrame:
-    """Every class with its group's first member and with the hubs of its longest list."""
-    weighed = shared.join(members.select("class", "weight"), "class")
+def _hub_pairs(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Every class with its group's first member, and every group with the nearest hub of its longest list."""
+    groups = members.where("class = group")
+    weighed = shared.join(groups.select("class", "weight"), "class")
     hubs = [F.max_by("class", F.struct("weight", "class"))]
     hubs += [F.min_by("class", F.xxhash64("class", F.lit(i))) for i in range(1, HUBS)]
     lists = weighed.groupBy("shingle").agg(F.count("*").alias("n"), F.array(*hubs).alias("hubs"))
     longest = (
-        shared.join(lists.select("shingle", "n"), "shingle")
+        weighed.join(lists.select("shingle", "n"), "shingle")
         .groupBy("class").agg(F.max_by("shingle", F.struct("n", "shingle")).alias("shingle"))
     )
-    to_hubs = longest.join(lists, "shingle").select(F.col("class").alias("a"), F.explode("hubs").alias("b"))
-    to_group = members.select(F.col("class").alias("a"), F.col("group").alias("b"))
-    ends = to_hubs.unionByName(to_group).where("a <> b")
-    return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    to_hubs = longest.join(lists, "shingle").select("class", F.explode(F.array_distinct("hubs")).alias("hub"))
+    to_group = members.select("class", F.col("group").alias("hub"))
+    near = (_differ("a", "b") <= _most_apart("a", "b", percent)) & _near_size("a", "b", percent)
+    measured = (
+        to_hubs.unionByName(to_group).where("class <> hub").join(members.alias("a"), "class")
+        .join(members.alias("b"), F.col("hub") == F.col("b.class")).where(near)
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"), _differ("a", "b").alias("apart"))
+    )
+    return measured.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
 def _remaining_pairs(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that may be similar and that no link connects yet."""
     bounds = [F.bit_and(b).alias(f"all_{b}") for b in BITS] + [F.bit_or(b).alias(f"any_{b}") for b in BITS]
     groups = members.groupBy("group", "size").agg(F.min("root").alias("low"), F.max("root").alias("high"), *bounds)
-    lists = shared.select("shingle", F.col("class").alias("group")).join(groups, "group")
-    apart = lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h")
-    lists = saved(lists.join(apart.select("shingle"), "shingle", "left_semi"), "groups")
+    lists = shared.select("shingle", F.col("class").alias("group"))
+    ends = lists.join(groups.select("group", "low", "high"), "group")
+    apart = ends.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h")
+    lists = lists.join(apart.select("shingle"), "shingle", "left_semi").join(groups, "group")
 
     def surely_differ(b: str) -> Column:
         p_not_q = F.col(f"p.all_{b}").bitwiseAND(F.bitwise_not(f"q.any_{b}"))
@@ -198,14 +236,13 @@ def _remaining_pairs(members: DataFrame, shared: DataFrame, percent: int) -> Dat
     within = groups.where("low <> high").select(F.col("group").alias("p"), F.col("group").alias("q"))
     pairs = pairs.distinct().unionByName(within)
 
-    differ = _added([F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in BITS])
     expanded = (
         pairs.join(members.alias("a"), F.col("p") == F.col("a.group"))
         .join(
             members.alias("b"),
             (F.col("q") == F.col("b.group")) & (F.col("a.root") != F.col("b.root"))
             & ((F.col("p") != F.col("q")) | (F.col("a.class") < F.col("b.class")))
-            & (differ <= _most_apart("a", "b", percent)),
+            & (_differ("a", "b") <= _most_apart("a", "b", percent)),
         )
     )
     return expanded.select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
@@ -213,27 +250,19 @@ def _remaining_pairs(members: DataFrame, shared: DataFrame, percent: int) -> Dat
 
 def _linked_classes(rows: DataFrame, classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """The linked classes as ``node``, with the ``root`` of their component."""
-    first = classes.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(shared.select("class").distinct(), "class", "left_semi").select("doc_id")
-    sets = saved(
-        rows.join(wanted, "doc_id", "left_semi").select("text")
-        .mapInArrow(_sets, "class long, size int, shingles array<long>, " + ", ".join(f"{b} long" for b in BITS)),
-        "sets",
-    )
     prefixes = shared.groupBy("class", "size").agg(
         F.bit_xor(F.xxhash64("shingle")).alias("prefix"), F.count("*").alias("weight")
     )
     groups = prefixes.groupBy("prefix", "size").agg(F.min("class").alias("group"))
-    members = saved(
-        prefixes.join(groups, ["prefix", "size"]).join(sets.select("class", *BITS).dropDuplicates(["class"]), "class")
-        .drop("prefix"),
-        "members",
+    first = classes.where("doc_id is not null").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), *[F.min(b).alias(b) for b in BITS]  # equal within a class
     )
-    links = _verified(_hub_pairs(members, shared), sets, percent)
+    members = saved(prefixes.join(groups, ["prefix", "size"]).drop("prefix").join(first, "class"), "members")
+    links = _verified(_hub_pairs(members, shared, percent), members, rows, percent)
     found = saved(components(links), "components")
     rooted = members.join(found.withColumnRenamed("node", "class"), "class", "left")
     rooted = saved(rooted.withColumn("root", F.coalesce("root", "class")), "members")
-    more = _verified(_remaining_pairs(rooted, shared, percent).distinct(), sets, percent)
+    more = _verified(_remaining_pairs(rooted, shared, percent).distinct(), members, rows, percent)
     return components(more.unionByName(found.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
@@ -249,9 +278,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     noted = saved(
-        rows.mapInArrow(_classify, "doc_id long, class long, size int, cell int, count long"), "classes"
+        rows.mapInArrow(
+            _classify, "doc_id long, class long, size int, cell int, count long, " + ", ".join(f"{b} long" for b in BITS)
+        ),
+        "classes",
     )
-    classes = noted.where("cell is null").select("doc_id", "class", "size")
+    classes = noted.where("cell is null").drop("cell", "count")
     cells = noted.where("cell is not null").groupBy("cell").agg(F.sum("count").alias("count")).collect()
     order = np.zeros(CELLS, dtype=np.int64)
     for cell, count in cells:  # at most CELLS rows
