@@ -10,8 +10,9 @@ indexed. The steps:
    their longest list. This links most of a large family of near copies by one
    comparison each.
 4. What those links leave apart is joined in full: group pairs that share a
-   prefix shingle are filtered by size and by bit signatures that never
-   understate a difference, expanded to members and verified on whole sets.
+   prefix shingle are filtered by size, by how much of the prefixes they share
+   and by bit signatures that never overstate a difference, expanded to members
+   and verified on whole sets.
 
 Every link that is skipped joins two texts that are already connected, so
 components are exact. Sets are compared as 64-bit hashes.
@@ -232,9 +233,16 @@ def _remaining_pairs(members: DataFrame, shared: DataFrame, percent: int) -> Dat
         & _near_size("p", "q", percent) & ~connected
         & (_added([surely_differ(b) for b in BITS]) <= _most_apart("p", "q", percent))
     )
-    pairs = lists.alias("p").join(lists.alias("q"), near).select(F.col("p.group").alias("p"), F.col("q.group").alias("q"))
+    met = lists.alias("p").join(lists.alias("q"), near).groupBy(
+        F.col("p.group").alias("p"), F.col("q.group").alias("q"), F.col("p.size").alias("m"), F.col("q.size").alias("n")
+    ).agg(F.count("*").alias("common"))
+    # Of two prefixes, one ends no later in the common order: what it doesn't share, the other set lacks.
+    lacks = " or ".join(
+        f"{v} - ceil({percent} * {v} / 100) + 1 - common <= {v} - {percent} * (m + n) / {100 + percent}" for v in "mn"
+    )
+    pairs = met.where(lacks).select("p", "q")
     within = groups.where("low <> high").select(F.col("group").alias("p"), F.col("group").alias("q"))
-    pairs = pairs.distinct().unionByName(within)
+    pairs = pairs.unionByName(within)
 
     expanded = (
         pairs.join(members.alias("a"), F.col("p") == F.col("a.group"))
