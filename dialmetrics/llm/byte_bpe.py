@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmetrics.llm.common import free_name
+from dialmetrics.llm.common import free_name, slices
 
 #: How the vocabularies with byte-level ranks split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -141,7 +141,7 @@ def _mapped(docs: DataFrame, ranks: dict[bytes, int], source: str, into: str, de
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(file.value)
-        for batch in batches:
+        for batch in slices(batches):
             values = batch.column(len(names)).to_pylist()
             change = coder.decode if decode else coder.encode
             empty = b"" if decode else ""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmetrics.llm.byte_bpe import SPLIT
+from dialmetrics.llm.common import slices
 
 #: Most tokens in a sequence.
 WINDOW = 2048
@@ -142,7 +143,7 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text:
         encoding, closes = _encoding(known.value)
         end = np.array([END_OF_DOCUMENT], dtype="<u4")
         stream = _Stream(closes, window, TaskContext.get().partitionId() << 36)
-        for batch in batches:
+        for batch in slices(batches):
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = np.array(encoding.encode_ordinary(value or ""), dtype="<u4")
                 stream.add(name, np.concatenate([ids, end]))

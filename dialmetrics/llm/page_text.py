@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from dialmetrics.llm.common import slices
 
 #: Tokens that distinct pages of a host must share in a row.
 RUN = 5
@@ -127,7 +128,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every suffix of a page's tokens outside the article: page, host, place and first tokens."""
-    for batch in batches:
+    for batch in slices(batches):
         pages, hosts, places, heads = [], [], [], []
         for page, host, html in zip(*(c.to_pylist() for c in batch.columns)):
             tokens = [t for b in page_blocks(html or "") if not b.in_article for t in b.text.split()]
@@ -146,7 +147,7 @@ _KEPT = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())]))
 
 def _unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages with their unmarked blocks; ``place`` counts tokens outside the article and is null inside it."""
-    for batch in batches:
+    for batch in slices(batches):
         lists = []
         for html in batch.column(3).to_pylist():
             kept, place = [], 0

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialmetrics.llm.common import saved
+from dialmetrics.llm.common import saved, slices
 from dialmetrics.llm.components import components
 from dialmetrics.llm.words import mixed, shingle_sets
 
@@ -57,7 +57,7 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(*columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([c.cast(k) for c, k in zip(columns, kinds)], names)
 
-    for batch in batches:
+    for batch in slices(batches):
         classes, sizes, signs = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             np.add.at(counts, (shingles % np.uint64(CELLS)).astype(np.int64), 1)
@@ -85,7 +85,7 @@ def _prefixes(percent: int, ranks):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = ranks.value
-        for batch in batches:
+        for batch in slices(batches, 2048):
             seen, shingle, owner, size = set(), [], [], []
             for s in shingle_sets(batch.column(0)):
                 c = _class_of(s)
@@ -128,7 +128,7 @@ def _similar(percent: int):
     """The pairs ``(a, b, x, y)`` of texts whose whole sets are similar enough, as ``(a, b)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             linked = []
             for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
                 common = len(np.intersect1d(x, y, assume_unique=True))

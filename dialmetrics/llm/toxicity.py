@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialmetrics.llm.common import free_name, let, words_of
+from dialmetrics.llm.common import free_name, let, slices, words_of
 from dialmetrics.llm.words import hashed_words
 
 #: Labelled texts that a model is fitted on, at most; those with the least hashed ids are taken.
@@ -54,7 +54,7 @@ def _levels(words) -> list[np.ndarray]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(term, toxic, texts)``; ``texts`` counts the texts of a batch with the term."""
-    for batch in batches:
+    for batch in slices(batches, 4096):
         toxic = np.array(batch.column(1).to_pylist(), dtype=bool)
         found: dict[bool, list[np.ndarray]] = {True: [], False: []}
         for at, to, words in hashed_words(batch.column(0)):
@@ -128,7 +128,7 @@ def _measured(model) -> object:
     """Rows of the evidence of texts with their label."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for at, to, words in hashed_words(batch.column(0)):
                 scores = word_scores(words, model.value)
@@ -216,7 +216,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxici
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("log_odds", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found, rows = [], []
             for at, to, words in hashed_words(batch.column(len(names))):
                 scores = word_scores(words, shared.value)

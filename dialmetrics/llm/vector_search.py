@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialmetrics.llm.common import saved
+from dialmetrics.llm.common import saved, slices
 
 #: Vectors that distances are tabled for.
 PIVOTS = 64
@@ -28,7 +28,7 @@ RUN = 64
 
 def _codes(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.RecordBatch]:
     """``(vec_id, is_query, code, norm)`` of the vectors without missing or non-finite components."""
-    for batch in batches:
+    for batch in slices(batches):
         ids, asks, codes, norms = [], [], [], []
         for vec_id, asked, vector in zip(*(c.to_pylist() for c in batch.columns)):
             if vec_id is None or vector is None or None in vector:
@@ -63,7 +63,7 @@ def _nearest(pivots: np.ndarray, filled: float):
     """Vectors with their nearest pivot and the distance to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             vectors = _matrix(batch.column("code").to_pylist(), pivots.shape[1])
             far = _distances(vectors, batch.column("norm").to_numpy(), pivots, filled, True)
             least = far.argmin(axis=1) if len(far) else np.zeros(0, dtype=np.int64)
@@ -84,7 +84,7 @@ def _blocks(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, codes = [], []
-        for batch in batches:
+        for batch in slices(batches):
             ids += batch.column(0).to_pylist()
             codes += batch.column(1).to_pylist()
             while len(ids) >= BLOCK:
@@ -176,7 +176,7 @@ def top_inner_products(
         def matrix(code: pa.Scalar) -> np.ndarray:
             return np.frombuffer(code.as_buffer()).reshape(-1, int(width))
 
-        for batch in batches:
+        for batch in slices(batches):
             for i in range(batch.num_rows):
                 ids, code, block, q_ids, q_code = (c[i] for c in batch.columns)
                 q_ids, ids = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (q_ids, ids))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in runs of about this many bytes, which bounds the arrays; a longer text makes a run of its own.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
