@@ -25,6 +25,7 @@ multiplied by the number of account rows of the login.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,19 @@ STATS = (
 )
 
 
-def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: MatchKey = exact_key) -> DataFrame:
+def log_events(
+    calls: DataFrame,
+    activity: DataFrame,
+    flags: DataFrame,
+    key: MatchKey = exact_key,
+    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> DataFrame:
     """Both logs as one table of events with the flags of their status code.
 
     Columns: ``call_center, agent_key, at`` (the row's time), ``is_call``,
     ``is_activity``, ``status_key``, ``human_answered``, ``sale`` and the five
-    time columns (NULL on call events). Works on batch and streaming logs.
+    time columns (NULL on call events). Works on batch and streaming logs;
+    ``prepare`` is applied to the events of each log before they are joined.
     """
     nothing = F.lit(None).cast("int")
     call_events = calls.select(
@@ -81,7 +89,7 @@ def log_events(calls: DataFrame, activity: DataFrame, flags: DataFrame, key: Mat
         key(F.col("status")).alias("status_key"),
         *TIME_COLUMNS,
     )
-    events = call_events.unionByName(activity_events)
+    events = prepare(call_events).unionByName(prepare(activity_events))
     codes = flags.select("call_center", F.col("status").alias("status_key"), "human_answered", "sale")
     return events.join(codes, ["call_center", "status_key"], "left")
 

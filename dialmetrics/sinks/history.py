@@ -18,11 +18,12 @@ cannot overwrite files it is still reading.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialmetrics.schemas import HISTORY_PARTITIONS, SCORECARD, SCORECARD_COLUMNS, SCORECARD_KEY
 from dialmetrics.session import checkpoint_root
@@ -90,39 +91,35 @@ def replace_history(rows: DataFrame, path: str) -> None:
     _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_tenant_days(
-    spark: SparkSession, rows: DataFrame, path: str, tenants: DataFrame, days: list[dt.date]
-) -> None:
-    """Make history hold exactly ``rows`` for every tenant in ``tenants`` and every day in ``days``.
+def replace_tenant_days(spark: SparkSession, rows: DataFrame, path: str, tenant_days: DataFrame) -> None:
+    """Make history hold exactly ``rows`` for every pair ``(call_center, log_date)`` in ``tenant_days``.
 
-    Tenant-days that have rows are replaced by dynamic partition overwrite in
-    one job. A tenant-day that held rows but now has none cannot be emptied
-    that way, so each day with such a partition is rewritten whole: its rows
-    of other tenants, taken from a checkpointed copy, plus the new rows. Days
-    are formatted ``yyyy-MM-dd`` in folder names, so no escaping is involved.
-    History rows of other days and other tenants are unchanged.
+    Pairs that have rows are replaced by dynamic partition overwrite in one
+    job. A pair that held rows but now has none is emptied by overwriting its
+    own folder with no rows. Files of other pairs are never rewritten, so a
+    job that dies halfway leaves them whole and can run again.
     """
     checkpoint_root(spark)
     new = rows.select(*SCORECARD_COLUMNS).checkpoint()
-    names = tenants.select("call_center").distinct()
-    old = read_history(spark, path).where(F.col("log_date").isin(days))
-    stale = (
-        old.join(names, "call_center", "left_semi")
-        .select(*HISTORY_PARTITIONS)
-        .distinct()
-        .join(new.select(*HISTORY_PARTITIONS).distinct(), HISTORY_PARTITIONS, "left_anti")
-    )
-    stale_days = sorted({r.log_date for r in stale.select("log_date").distinct().collect()})
-    others = old.where(F.col("log_date").isin(stale_days)).join(names, "call_center", "left_anti")
-    others = others.checkpoint() if stale_days else others
+    pairs = tenant_days.select(*HISTORY_PARTITIONS).distinct()
+    stale = pairs.join(new.select(*HISTORY_PARTITIONS).distinct(), HISTORY_PARTITIONS, "left_anti")
+    folders = _partition_folders(spark, path, stale)
     replace_history(new, path)
-    for day in stale_days:
-        whole_day = others.where(F.col("log_date") == F.lit(day)).unionByName(
-            new.where(F.col("log_date") == F.lit(day))
-        )
-        whole_day.select(*SCORECARD_COLUMNS).drop("log_date").write.partitionBy("call_center").mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "static").parquet(f"{path.rstrip('/')}/log_date={day.isoformat()}")
+    columns = StructType([f for f in SCORECARD.fields if f.name not in HISTORY_PARTITIONS])
+    for folder in folders:
+        spark.createDataFrame([], columns).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def _partition_folders(spark: SparkSession, path: str, tenant_days: DataFrame) -> list[str]:
+    """The folders that hold history rows of the given tenant-days."""
+    if not history_exists(spark, path):
+        return []
+    held = spark.read.schema(SCORECARD).option("basePath", path).parquet(path)
+    held = held.select(
+        F.coalesce("call_center", F.lit("")).alias("call_center"), "log_date", F.col("_metadata.file_path").alias("file")
+    )
+    files = held.join(tenant_days, HISTORY_PARTITIONS, "left_semi").select("file").distinct().collect()
+    return sorted({unquote(r.file.rpartition("/")[0]) for r in files})
 
 
 def write_history(spark: SparkSession, rows: DataFrame, path: str, mode: str = "append") -> None:

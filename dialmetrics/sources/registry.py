@@ -25,10 +25,11 @@ def read_registry(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Read a registry export as it is stored (``fmt`` is ``parquet`` or ``csv``).
 
     CSV is read with its header row and every column as a string; no schema is
-    inferred and no white space is trimmed.
+    inferred and no white space is trimmed. Quotes within a quoted cell are
+    doubled, as spreadsheets write them, and such a cell may span lines.
     """
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=True)
     if fmt == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unsupported registry format: {fmt}")

@@ -5,8 +5,8 @@ shape, so a single stateful aggregation keeps, per tenant, login and day, the
 same additive statistics the batch plan computes (call counts, bookings,
 wait and time sums). The status flags come from the static lookups through a
 stream-static join. A watermark of three days bounds the state: a day's
-aggregate is dropped once rows more than three days newer have arrived, and
-rows arriving later than that are ignored.
+aggregate is dropped once both logs have brought rows more than three days
+newer, and rows arriving later than that are ignored.
 
 Updated aggregates are written per micro-batch (see
 :mod:`dialmetrics.streaming.sinks`); the scorecard is assembled from their
@@ -48,16 +48,24 @@ def progress_path(facts_path: str) -> str:
     return f"{facts_path.rstrip('/')}_days"
 
 
+def with_watermark(events: DataFrame) -> DataFrame:
+    """One log's events with their instant and a watermark of :data:`LATENESS`.
+
+    Each log has its own, and the slower one counts: a log that runs ahead
+    never makes rows of the other late.
+    """
+    return events.withColumn("event_ts", event_instant(F.col("at"))).withWatermark("event_ts", LATENESS)
+
+
 def agent_day_updates(events: DataFrame) -> DataFrame:
-    """Stateful per-day aggregation of log events, watermarked by :data:`LATENESS`.
+    """Stateful per-day aggregation of log events.
 
-    ``events`` are :func:`dialmetrics.plans.scorecard.log_events` rows; the
+    ``events`` are :func:`dialmetrics.plans.scorecard.log_events` rows that
+    went through :func:`with_watermark`; the
     statistics are the batch plan's, so both paths count alike.
     """
     return (
-        events.withColumn("event_ts", event_instant(F.col("at")))
-        .withWatermark("event_ts", LATENESS)
-        .groupBy("call_center", "agent_key", F.window("event_ts", "1 day"))
+        events.groupBy("call_center", "agent_key", F.window("event_ts", "1 day"))
         .agg(F.min(F.to_date("at")).alias("log_date"), *stat_aggregates(), F.max("at").alias("latest_event"))
         .select(*AGENT_DAY_FACTS.fieldNames())
     )
@@ -88,7 +96,8 @@ def start_agent_day_facts(
     calls = read_log_stream(spark, calls_path, "call_log", files_per_trigger)
     activity = read_log_stream(spark, activity_path, "agent_log", files_per_trigger)
     events = log_events(
-        calls.where(F.col("call_date").isNotNull()), activity.where(F.col("event_time").isNotNull()), flags
+        calls.where(F.col("call_date").isNotNull()), activity.where(F.col("event_time").isNotNull()), flags,
+        prepare=with_watermark,
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialmetrics.plans import loads
 from dialmetrics.plans.scorecard import agent_scorecard
 from dialmetrics.sinks import history
+from dialmetrics.sources.tables import DialerTables
 from tests import fixture
 
 
@@ -60,8 +61,6 @@ def test_upsert_treats_null_names_as_equal(spark, scratch):
 
 
 def test_restatement_rewrites_only_changed_tenant_days(spark, scratch):
-    from dialmetrics.sources.tables import DialerTables
-
     t, reg = fixture.tables(spark), fixture.registry(spark)
     path = f"{scratch}/history"
     # The load ran before u1's last activity row of the day arrived.
@@ -92,3 +91,45 @@ def test_backfill_empties_a_day_that_has_no_rows_left(spark, scratch):
     after = history.read_history(spark, path)
     assert after.where(F.col("log_date") == F.lit(lonely)).count() == 0
     assert rows(after) == rows(agent_scorecard(t, fixture.DAY))
+
+
+def test_late_rows_on_different_days_restate_only_their_own_tenant_days(spark, scratch):
+    t, reg = fixture.tables(spark), fixture.registry(spark)
+    path = f"{scratch}/history"
+    days = (fixture.DAY, fixture.DAY + dt.timedelta(days=1))
+
+    def on_both_days(log, column):
+        return log.unionByName(log.withColumn(column, F.col(column) + F.expr("interval 1 day")))
+
+    full = DialerTables(
+        on_both_days(t.call_log, "call_date"), on_both_days(t.agent_log, "event_time"),
+        t.dialer_users, t.system_statuses, t.campaign_statuses,
+    )
+    active = loads.loadable_tenants(reg)
+    now = agent_scorecard(full.restricted_to(active), days[0], 2)
+    late = ((F.col("call_center") == "east") & (F.col("log_date") == F.lit(days[0]))) | (
+        (F.col("call_center") == "west") & (F.col("log_date") == F.lit(days[1]))
+    )
+    before = now.withColumn("total_calls", F.when(late, F.col("total_calls") + 1).otherwise(F.col("total_calls")))
+    history.append_history(before, path)
+    report = loads.late_row_restatement(spark, full, reg, path, days[0], 2).collect()
+    assert {(r.call_center, r.log_date) for r in report} == {("east", days[0]), ("west", days[1])}
+    assert rows(history.read_history(spark, path)) == rows(now)
+
+
+def test_emptying_a_tenant_day_leaves_other_files_alone(spark, scratch):
+    t = fixture.tables(spark)
+    path = f"{scratch}/history"
+    scored = agent_scorecard(t, fixture.DAY)
+    odd_name = scored.where(F.col("call_center") == "east").withColumn("call_center", F.lit("a/b: 100%"))
+    history.append_history(scored.unionByName(odd_name), path)
+
+    def files():
+        held = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_modification_time", "call_center")
+        return {tuple(r) for r in held.distinct().collect() if r.call_center != "a/b: 100%"}
+
+    kept = files()
+    stale = odd_name.select("call_center", "log_date").distinct()
+    history.replace_tenant_days(spark, scored.limit(0), path, stale)
+    assert files() == kept
+    assert rows(history.read_history(spark, path)) == rows(scored)

@@ -23,7 +23,7 @@ def multiset(df):
 def test_registry_csv_and_parquet_agree(spark, odd, scratch):
     raw = read_export(spark, odd, "registry")
     csv_path = os.path.join(scratch, "registry_csv")
-    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+    raw.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False
     ).csv(csv_path)
     from_csv = registry_scan(read_registry(spark, csv_path, "csv"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 from dialmetrics.__main__ import main
@@ -87,3 +88,11 @@ def test_command_line_stream_load(spark, sf0001, scratch):
         loadable_tenants(registry), "call_center", "left_semi"
     )
     assert Counter(map(tuple, read_history(spark, history).collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_registry_reads_csv_as_spreadsheets_write_it(spark, scratch):
+    cells = [["north", 'say "hi", x', "Y"], ["south", "two\nlines", "N"], ["east", "a\\", ""]]  # made up
+    with open(f"{scratch}/registry.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["pr", "dialer_url", "activate_report"], *cells])
+    got = registry_scan(read_registry(spark, f"{scratch}/registry.csv", "csv"))
+    assert sorted((r.call_center, r.dialer_url, r.activate_report) for r in got.collect()) == sorted(map(tuple, cells))

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from dialmetrics.plans.scorecard import agent_scorecard
+from dialmetrics.sources.tables import DialerTables
 from dialmetrics.streaming import history_load, hourly
 from dialmetrics.streaming.scorecard import current_scorecard, start_agent_day_facts
 from tests import fixture
@@ -91,3 +92,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, scratch):
         assert rows(agent_scorecard(t, fixture.DAY).where(F.col("call_center") != "off")) == Counter(fixture.EXPECTED)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_log_that_runs_ahead_makes_no_rows_of_the_other_late(spark, scratch):
+    t = fixture.tables(spark)
+    spread = F.explode(F.sequence(F.lit(0), F.lit(19)))
+
+    def over_20_days(log, column):
+        days = log.withColumn("_day", spread)
+        return days.withColumn(column, F.col(column) + F.make_dt_interval("_day"))
+
+    calls, activity = over_20_days(t.call_log, "call_date"), over_20_days(t.agent_log, "event_time")
+    for part in range(4):
+        calls.where(F.floor(F.col("_day") / 5) == part).drop("_day").coalesce(1).write.mode("append").parquet(f"{scratch}/calls")
+    activity.drop("_day").coalesce(1).write.parquet(f"{scratch}/activity")
+    start_agent_day_facts(
+        spark, f"{scratch}/calls", f"{scratch}/activity", t, f"{scratch}/facts", f"{scratch}/chk", files_per_trigger=1
+    ).awaitTermination()
+    whole = DialerTables(calls.drop("_day"), activity.drop("_day"), t.dialer_users, t.system_statuses, t.campaign_statuses)
+    assert rows(current_scorecard(spark, f"{scratch}/facts", t.dialer_users)) == rows(agent_scorecard(whole, None))
