@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+
 from dialmetrics.llm.common import slices
 
 #: Tokens that distinct pages of a host must share in a row.
