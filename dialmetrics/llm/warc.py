@@ -8,6 +8,7 @@ ranges, as the ranges also follow time and page.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 from collections.abc import Iterator
@@ -94,7 +95,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, page_id: st
     rows = rows.sortWithinPartitions("url_key", "captured_at", "page_id")
     record = _record({c: F.col(c) for c in rows.columns})
     end = "\r\n\r\n"
-    rows.select(record.alias("value")).write.option("lineSep", end).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", end).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(
+        path, compression="gzip"
+    )
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -131,7 +134,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 rows = []
-                for at, head, block in parse_archive(content.as_buffer()):
+                for at, head, block in parse_archive(gzip.decompress(content.as_buffer())):
                     length, payload = read_payload(block)
                     digest = head["warc-payload-digest"].removeprefix("sha1:")
                     stored = head["warc-type"] == "response"
@@ -209,7 +212,8 @@ def capture_histories(pages: DataFrame, captured_at: Column | None = None, page_
 
     Without ``captured_at``, pages count as captured one second apart in the
     order of ``page_id``. The archives stay in the checkpoint folder; the
-    ``archive`` and ``record_offset`` columns say where each capture lies.
+    ``archive`` and ``record_offset`` columns say where each capture lies once
+    the archive is unpacked.
     """
     if captured_at is None:
         captured_at = F.timestamp_seconds(F.coalesce(F.col(page_id).cast("long"), F.lit(0)))
