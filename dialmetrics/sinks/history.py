@@ -163,11 +163,19 @@ def upsert_history(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
 
 
 def dedup_history(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite history with one copy of each fully repeated row (NULL equal to NULL)."""
+    """Leave one copy of each fully repeated history row (NULL equal to NULL).
+
+    Only tenant-days that hold repeats are rewritten. They are found by row
+    hashes; two different rows with one hash cost a needless rewrite, no row.
+    Returns the history.
+    """
     checkpoint_root(spark)
-    unique = read_history(spark, path).distinct().checkpoint()
+    rows = read_history(spark, path)
+    hashes = rows.groupBy(*HISTORY_PARTITIONS, F.xxhash64(*SCORECARD_COLUMNS).alias("row_hash")).count()
+    repeated = hashes.where("count > 1").select(*HISTORY_PARTITIONS).distinct()
+    unique = rows.join(repeated, HISTORY_PARTITIONS, "left_semi").select(*SCORECARD_COLUMNS).distinct().checkpoint()
     replace_history(unique, path)
-    return unique
+    return read_history(spark, path)
 
 
 def jdbc_history_rows(rows: DataFrame) -> DataFrame:

@@ -133,3 +133,22 @@ def test_emptying_a_tenant_day_leaves_other_files_alone(spark, scratch):
     history.replace_tenant_days(spark, scored.limit(0), path, stale)
     assert files() == kept
     assert rows(history.read_history(spark, path)) == rows(scored)
+
+
+def test_dedup_rewrites_only_tenant_days_with_repeats(spark, scratch):
+    path = f"{scratch}/history"
+    day_rows = agent_scorecard(fixture.tables(spark), fixture.DAY)
+    history.append_history(day_rows, path)
+    history.append_history(day_rows.where(F.col("call_center") == "east"), path)
+
+    def files():
+        held = spark.read.parquet(path).select("call_center", F.col("_metadata.file_path").alias("file")).distinct()
+        return {(r.call_center == "east", r.file) for r in held.collect()}
+
+    before = files()
+    assert rows(history.dedup_history(spark, path)) == rows(day_rows)
+    after = files()
+    assert {f for f in before if not f[0]} == {f for f in after if not f[0]}
+    assert not {f for f in before if f[0]} & after
+    history.dedup_history(spark, path)
+    assert files() == after
