@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialmetrics.functions.dates import as_date, month_days
 from dialmetrics.operators import agents, labels, metrics, quality, statuses, tenants
 from dialmetrics.operators.windows import day_window, status_filter
-from dialmetrics.plans import reports, scorecard
+from dialmetrics.plans import account_history, compliance, reports, scorecard, staffing
 from dialmetrics.sources.registry import scan_registry
 from dialmetrics.sources.tables import read_dialer_tables, read_export, table_path
 
@@ -337,3 +337,33 @@ def campaign_daily_mix(spark: SparkSession, source: str) -> DataFrame:
 def hourly_call_volume(spark: SparkSession, source: str) -> DataFrame:
     """Calls and dropped calls per tenant and hour, over all days."""
     return reports.hourly_call_volume(read_export(spark, source, "call_log"))
+
+
+# --- accounts over time, staffing and dialling limits ---------------------------
+
+
+def scorecard_dated_names(spark: SparkSession, source: str, day: Day = None, days: int = 1) -> DataFrame:
+    """Scorecard rows with the agent names in force on each day."""
+    history = account_history.account_history(read_export(spark, source, "account_changes"))
+    return account_history.scorecard_dated_names(read_dialer_tables(spark, source), history, as_date(day), days)
+
+
+def agent_shifts(spark: SparkSession, source: str, gap_hours: float = 4) -> DataFrame:
+    """Working shifts of every agent, also across midnight."""
+    return staffing.agent_shifts(read_export(spark, source, "agent_log"), dt.timedelta(hours=gap_hours))
+
+
+def call_volume_forecast(spark: SparkSession, source: str, day: Day = None) -> DataFrame:
+    """Expected calls per tenant and hour for the week from ``day``."""
+    return staffing.call_volume_forecast(read_export(spark, source, "call_log"), as_date(day))
+
+
+def drop_rate_compliance(spark: SparkSession, source: str, days: int = 7, limit: float = 0.03) -> DataFrame:
+    """Dropped share of answered calls per campaign over a moving window, against a limit."""
+    calls, codes = read_export(spark, source, "call_log"), read_export(spark, source, "system_statuses")
+    return compliance.drop_rate_compliance(calls, codes, days, limit)
+
+
+def repeat_dial_breaches(spark: SparkSession, source: str, cap: int) -> DataFrame:
+    """Numbers that a tenant called more than ``cap`` times within seven days."""
+    return compliance.repeat_dial_breaches(read_export(spark, source, "call_log"), cap)

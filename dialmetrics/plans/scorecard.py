@@ -132,18 +132,22 @@ def assemble(stats: DataFrame, names: DataFrame) -> DataFrame:
     only rows with activity reach the roster. ``names`` is
     :func:`dialmetrics.operators.agents.accounts`.
     """
-    roster = stats.where(F.col("activity_rows") > 0).join(names, ["call_center", "agent_key"], "inner")
+    return score(stats.where(F.col("activity_rows") > 0).join(names, ["call_center", "agent_key"], "inner"))
+
+
+def score(roster: DataFrame) -> DataFrame:
+    """The eight metrics of roster rows that carry their agent's :data:`STATS` and number of ``accounts``."""
     return roster.select(
         "call_center",
         "agent_id",
         "full_name",
         *[F.col(c).cast("long").alias(c) for c in _COUNTS],
         F.coalesce(ratio_half_up(F.col("wait_sec"), F.col("wait_values")), F.lit(0.0)).alias("average_wait_sec"),
-        *(["log_date"] if "log_date" in stats.columns else []),
+        *(["log_date"] if "log_date" in roster.columns else []),
         F.coalesce(
             ratio_half_up(F.col("accounts") * _dialer_seconds(), F.lit(3600)), F.lit(0.0)
         ).alias("total_dialer_time"),
-        *(["days_active"] if "days_active" in stats.columns else []),
+        *(["days_active"] if "days_active" in roster.columns else []),
     )
 
 

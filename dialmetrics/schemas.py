@@ -60,6 +60,11 @@ DIALER_USERS = struct_of(
     "user_group string, active string"
 )
 
+ACCOUNT_CHANGES = struct_of(
+    "call_center string, change_id bigint, changed_at timestamp_ntz, action string, "
+    "user string, full_name string, user_group string, active string"
+)
+
 SYSTEM_STATUSES = struct_of(
     "call_center string, status string, status_name string, selectable string, "
     "human_answered string, sale string, customer_contact string"
@@ -101,6 +106,7 @@ RAW_TABLES = {
     "call_log": CALL_LOG,
     "agent_log": AGENT_LOG,
     "dialer_users": DIALER_USERS,
+    "account_changes": ACCOUNT_CHANGES,
     "system_statuses": SYSTEM_STATUSES,
     "campaign_statuses": CAMPAIGN_STATUSES,
     "registry": REGISTRY,

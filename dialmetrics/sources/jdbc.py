@@ -167,3 +167,12 @@ def stage_tenant_sources(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").parquet(f"{target.rstrip('/')}/{name}")
     return failed
+
+
+def tenant_table(
+    spark: SparkSession, url: str, name: str, day: dt.date | str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One table of a tenant's database: a log's rows of one day, or a whole lookup."""
+    if name in TIME_COLUMN:
+        return jdbc_day_reader(spark, url, name, name, day, options).load()
+    return spark.read.format("jdbc").options(**(options or {})).option("url", url).option("dbtable", name).load()

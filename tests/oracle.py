@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "call_log", "agent_log", "dialer_users", "system_statuses", "campaign_statuses",
-    "registry", "sheet_headers", "report_sheets",
+    "registry", "sheet_headers", "report_sheets", "account_changes",
 )
 
 
