@@ -12,6 +12,7 @@ pages may carry the same article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -65,18 +66,31 @@ class Block:
 def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    if name in ("html", "body", "article", "main") or not attributes:
+    return name not in ("html", "body", "article", "main") and _is_named_aside(attributes)
+
+
+def _is_named_aside(attributes: str) -> bool:
+    if not attributes:
         return False
     values = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
     return not MARKS.isdisjoint(_PARTS.split(values)) if values else False
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order; unclosed and cut-off markup is read as browsers do."""
+    """The blocks of a page in order; unclosed and cut-off markup is read as browsers do.
+
+    What marks an element doesn't count if the page's article or ``<main>`` is
+    inside: ``has-sidebar`` then describes the layout. Of several articles,
+    that is the one in the fewest marked elements, then the longest; never one
+    that is called a comment or the like itself.
+    """
     container = "article" if re.search(r"<article[\s>]", html, re.I) else "main"
-    found: list[Block] = []
+    found: list[tuple[str, int, tuple[int, ...]]] = []
     pieces: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in the article, marked
+    # name, place of the article around it or 0, places of the marked elements around it
+    open_: list[tuple[str, int, tuple[int, ...]]] = [("", 0, ())]
+    articles: dict[int, tuple[int, ...]] = {}
+    layout: set[int] = set()
 
     def flush() -> None:
         if not pieces:
@@ -84,7 +98,7 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(Block(text, *open_[-1][1:]))
+            found.append((text, *open_[-1][1:]))
 
     at, size = 0, len(html)
     while at < size:
@@ -118,13 +132,25 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if name in BLOCK and open_[-1][0] == "p" or name in CLOSED_BY_NEXT and open_[-1][0] == name:
             open_.pop()
-        _, inside, marked = open_[-1]
-        now = marked or _is_marked(name, tag[3] or tag[6] or "", inside)
-        if now != marked:
+        _, article, marks = open_[-1]
+        attributes = tag[3] or tag[6] or ""
+        if _is_marked(name, attributes, bool(article)):
             flush()
-        open_.append((name, inside or name == container, now))
+            marks += (at,)
+        if name == "main":
+            layout.update(marks)
+        if name == container and not article:
+            article = at
+            if not _is_named_aside(attributes):
+                articles[at] = marks
+        open_.append((name, article, marks))
     flush()
-    return found
+    if articles:
+        sizes = Counter()
+        for text, article, _ in found:
+            sizes[article] += len(text)
+        layout.update(articles[min(articles, key=lambda a: (len(articles[a]), -sizes[a]))])
+    return [Block(text, article > 0, not layout.issuperset(marks)) for text, article, marks in found]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,20 @@ def test_main_text(spark):
     assert page_text.main_text(table.limit(0)).count() == 0
 
 
+def test_marks_around_the_article_describe_the_layout():
+    def text(html):
+        return [b.text for b in page_text.page_blocks(html) if not b.marked]
+
+    article = "<article><p>the story</p><div class='share'>send it</div></article>"
+    comments = "<div id='comments'><article class='comment'>a much longer remark about it</article></div>"
+    for wrapper in ("div class='page has-sidebar'", "div class='with-menu'", "form id='search'"):
+        page = f"<{wrapper}><p>lead</p><div class='sidebar'>links</div>{article}{comments}</{wrapper.split()[0]}>"
+        assert text(page) == ["lead", "the story"]
+        assert text(page.replace("article", "main", 2).replace("article", "div")) == ["lead", "the story"]
+    assert text(f"<div class='related'><article>another, longer story</article></div>{article}") == ["the story"]
+    assert text(f"<div>the story</div>{comments}") == ["the story"]
+
+
 def test_archives_round_trip_in_order(spark):
     long, short = "é\r\n\r\nWARC/1.1\r\n" * 100, "x"
     rows = [(i, f"http://b{i % 3}.a.example/{i % 2}", long if i % 4 else short) for i in range(40)]
