@@ -2,21 +2,27 @@
 
 What stands outside a page's article is a stream of tokens. A host's streams
 form a suffix array, kept as the table of all suffixes by their first
-:data:`RUN` tokens: that order is enough, because a longer repeated run covers
-the same tokens as its overlapping parts. Runs that distinct pages share are
-boilerplate and go; unique runs stay unless their element is marked as a menu,
-advert or the like. Text inside an article is never taken for boilerplate, as
-pages may carry the same article.
+:data:`LONG` tokens: that order is enough, because a longer repeated run covers
+the same tokens as its overlapping parts. Shorter runs count only as whole
+blocks, so that a common phrase stays in its sentence. Runs that pages with
+different main text share are boilerplate and go; other runs stay unless their
+element is marked as a menu, advert or the like. Text inside an article is
+never taken for boilerplate, as pages may carry the same article.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
+from itertools import accumulate, chain
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +30,16 @@ from pyspark.sql.types import StructType
 
 from dialmetrics.llm.common import slices
 
-#: Tokens that distinct pages of a host must share in a row.
-RUN = 5
+#: Tokens in a row that are boilerplate wherever they stand, once pages of a host share them.
+LONG = 40
+#: Tokens that shared whole blocks in a row must have.
+WHOLE = 5
+#: Odd factors that each put a page's phrases in another order; two pages agree on the
+#: first phrase of an order as often as their texts overlap.
+ORDERS = np.random.default_rng(0).integers(2**62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FIRSTS = [f"first{i}" for i in range(len(ORDERS))]
+#: Orders in which pages must differ to have different main text.
+DIFFERENT = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page, up to their end tag.
@@ -153,20 +167,58 @@ def page_blocks(html: str) -> list[Block]:
     return [Block(text, article > 0, not layout.issuperset(marks)) for text, article, marks in found]
 
 
+def _runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """Place and length of the runs to compare in a stream of blocks with these numbers of tokens.
+
+    From each block's start and back from its end as few whole blocks as have
+    :data:`WHOLE` tokens, and every :data:`LONG` tokens.
+    """
+    ends = list(accumulate(sizes, initial=0))
+    runs = set()
+    for start, end in zip(ends, ends[1:]):
+        after, before = bisect_left(ends, start + WHOLE), bisect_right(ends, end - WHOLE) - 1
+        if after < len(ends):
+            runs.add((start, ends[after] - start))
+        if before >= 0:
+            runs.add((ends[before], end - ends[before]))
+    return [*runs.union((i, LONG) for i in range(ends[-1] - LONG + 1))]
+
+
+def _first_phrases(blocks: list[Block]) -> np.ndarray:
+    """The first three-word phrase of a page's main text in each of :data:`ORDERS`."""
+    unmarked = [b for b in blocks if not b.marked]
+    words = " ".join(b.text for b in [b for b in unmarked if b.in_article] or unmarked).encode("utf-8", "replace").split()
+    codes = np.array([*map(crc32, words or [b""]), 0, 0], dtype=np.uint64)
+    phrases = codes[:-2] + codes[1:-1] * np.uint64(0x9E3779B1) + codes[2:] * np.uint64(0x85EBCA77C2B2AE63)
+    phrases ^= phrases >> np.uint64(29)
+    return np.array([(phrases * order >> np.uint64(33)).min() for order in ORDERS], dtype=np.int32)
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every suffix of a page's tokens outside the article: page, host, place and first tokens."""
+    """The runs of a page's tokens outside the article: page, host, place, length, digest, and the page's first phrases."""
     for batch in slices(batches):
-        pages, hosts, places, heads = [], [], [], []
+        pages, hosts, places, lengths, heads, counts, firsts = [], [], [], [], [], [], []
         for page, host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            tokens = [t for b in page_blocks(html or "") if not b.in_article for t in b.text.split()]
-            starts = range(len(tokens) - RUN + 1)
-            pages += [page] * len(starts)
-            hosts += [host] * len(starts)
-            places += starts
-            heads += [" ".join(tokens[i : i + RUN]) for i in starts]
-        kinds = pa.int64(), pa.string(), pa.int32(), pa.string()
-        columns = [pa.array(c, k) for c, k in zip((pages, hosts, places, heads), kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["page", "host", "place", "head"])
+            blocks = page_blocks(html or "")
+            outside = [b.text.split() for b in blocks if not b.in_article]
+            tokens = list(chain.from_iterable(outside))
+            runs = _runs([len(t) for t in outside])
+            if not runs:
+                continue
+            pages += [page] * len(runs)
+            hosts += [host] * len(runs)
+            for place, length in runs:
+                places.append(place)
+                lengths.append(length)
+                text = " ".join(tokens[place : place + length]).encode("utf-8", "replace")
+                heads.append(blake2b(text, digest_size=8).digest())
+            counts.append(len(runs))
+            firsts.append(_first_phrases(blocks))
+        kinds = pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.binary()
+        columns = [pa.array(c, k) for c, k in zip((pages, hosts, places, lengths, heads), kinds)]
+        orders = np.repeat(np.array(firsts, dtype=np.int32).reshape(-1, len(ORDERS)), np.array(counts, dtype=np.int64), axis=0)
+        columns += [pa.array(np.ascontiguousarray(c)) for c in orders.T]
+        yield pa.RecordBatch.from_arrays(columns, ["page", "host", "place", "length", "head", *FIRSTS])
 
 
 _KEPT = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())]))
@@ -191,28 +243,30 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
 
     ``text`` joins the blocks by line feeds and is empty for null or empty
-    html. Rows that agree in all three columns are one page, so they don't make
-    each other boilerplate; each is returned. Null urls share one host. Other
-    columns are ignored.
+    html. Pages whose main text is mostly the same, such as one page under two
+    urls, don't make each other boilerplate; each is returned. Null urls share
+    one host. Other columns are ignored.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
     rows = rows.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("page"), "html")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    firsts = ", ".join(f"{c} int" for c in FIRSTS)
     suffixes = rows.select("page", host.alias("host"), "html").mapInArrow(
-        _suffixes, "page long, host string, place int, head string"
-    ).select("page", "place", F.xxhash64("host", "head").alias("head"))
-    repeated = suffixes.groupBy("head").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b")
+        _suffixes, f"page long, host string, place int, length int, head binary, {firsts}"
+    ).select("page", F.struct("place", "length").alias("run"), F.xxhash64("host", "head").alias("head"), *FIRSTS)
+    differing = sum((F.min(c) != F.max(c)).cast("int") for c in FIRSTS)
+    repeated = suffixes.groupBy("head").agg(differing.alias("differing")).where(F.col("differing") >= DIFFERENT)
     covered = (
-        suffixes.join(repeated.select("head"), "head", "left_semi")
-        .groupBy("page").agg(F.collect_set("place").alias("runs"))  # of one page's own tokens
+        suffixes.select("page", "run", "head").join(repeated.select("head"), "head", "left_semi")
+        .groupBy("page").agg(F.collect_set("run").alias("runs"))  # of one page's own tokens
     )
     schema = StructType([*rows.schema.fields[:3], *StructType.fromDDL("blocks array<struct<place:int,text:string>>").fields])
     kept = rows.mapInArrow(_unmarked, schema).join(covered, "page", "left")
-    runs = F.coalesce("runs", F.array().cast("array<int>"))
+    runs = F.coalesce("runs", F.array().cast("array<struct<place:int,length:int>>"))
 
     def unique(block: Column) -> Column:
         def alone(token: Column, i: Column) -> Column:
-            return ~F.exists(runs, lambda run: (block.place + i).between(run, run + RUN - 1))
+            return ~F.exists(runs, lambda run: (block.place + i).between(run.place, run.place + run.length - 1))
 
         return F.when(block.place.isNull(), block.text).otherwise(F.array_join(F.filter(F.split(block.text, " "), alone), " "))
 

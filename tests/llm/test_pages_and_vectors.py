@@ -30,6 +30,19 @@ def test_main_text(spark):
     assert page_text.main_text(table.limit(0)).count() == 0
 
 
+def test_shared_phrases_stay_in_prose(spark):
+    rng = np.random.default_rng(7)
+    phrase, notice = "at the end of the day", " ".join(f"term{i}" for i in range(60))
+    banner = "<ul><li>Start<li>All our offers<li>About us</ul><div>call us on any day of the week</div>"
+    stories = [" ".join([*(f"w{n}" for n in rng.integers(0, 5000, 50)), phrase, *(f"w{n}" for n in rng.integers(0, 5000, 50))]) for _ in range(6)]
+    bodies = [f"{banner}<p>{s}</p><div>Page {i} {notice}</div>" for i, s in enumerate(stories)]
+    rows = [(i, f"http://a.example/{i}", b) for i, b in enumerate(bodies)]
+    rows += [(10, "http://a.example/0?print", bodies[0]), (11, "http://a.example/1?print", bodies[1] + "<p>printed today</p>")]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"{s}\nPage {i}" for i, s in enumerate(stories)}
+    assert got == want | {10: want[0], 11: want[1] + "\nprinted today"}
+
+
 def test_marks_around_the_article_describe_the_layout():
     def text(html):
         return [b.text for b in page_text.page_blocks(html) if not b.marked]
