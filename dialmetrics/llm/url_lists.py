@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Path segments that an entry can name after its host.
-PATH_DEPTH = 3
-#: Labels of a host that are looked up as parent domains, from its end.
-HOST_DEPTH = 8
-
 
 def entry_key(entry: Column) -> Column:
     """An entry or URL as ``host/path``: lower-case host, no scheme, user, port, query, fragment or last slash."""
@@ -50,12 +45,10 @@ def _lookups(url: Column) -> Column:
 
     def keys(parts: Column) -> Column:
         labels = F.split(parts[0], r"\.")
-        depth = F.least(F.size(labels), F.lit(HOST_DEPTH))
-        domains = F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_join(F.slice(labels, -n, n), "."))
-        domains = F.array_union(domains, F.array(parts[0]))
-        deeper = F.least(F.size(parts) - 1, F.lit(PATH_DEPTH))
+        domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+        deeper = F.size(parts) - 1
         paths = F.transform(F.sequence(F.lit(1), deeper), lambda n: F.array_join(F.slice(parts, 1, n + 1), "/"))
-        return F.when(deeper > 0, F.array_union(domains, paths)).otherwise(domains)
+        return F.when(deeper > 0, F.concat(domains, paths)).otherwise(domains)
 
     return keys(F.split(entry_key(url), "/"))
 

@@ -102,6 +102,22 @@ def test_url_lists_at_fetch_time(spark):
     assert len(got) == len(asked) and all(r["filter"].blocked == r.want for r in got), [r for r in got if r["filter"].blocked != r.want]
 
 
+def test_url_lists_with_deep_entries(spark):
+    then, host = dt.datetime(2024, 1, 1), ".".join("abcdefghij") + ".example"
+    changes = spark.createDataFrame(
+        [("deep.example/a/b/c/d", False), ("deep.example/a/b/c/d/e/f", True), (host, False)], "entry string, allow boolean"
+    ).selectExpr("*", "'l' as list", "timestamp'2024-01-01' as changed_at", "true as added")
+    asked = {
+        "http://deep.example/a/b/c": None, "http://deep.example/a/b/c/d?q": "deep.example/a/b/c/d",
+        "http://deep.example/a/b/c/d/e/": "deep.example/a/b/c/d", "http://deep.example/a/b/c/d/e/f/g": "deep.example/a/b/c/d/e/f",
+        f"http://www.{host}/x": host, f"http://{host[2:]}/x": None,
+    }
+    captures = spark.createDataFrame([(u, then) for u in asked], "url string, fetched_at timestamp")
+    got = url_lists.judge_captures(captures, changes).collect()
+    assert {r.url: r["filter"].entry for r in got} == asked
+    assert [r.url for r in got if r["filter"].blocked] == [r.url for r in got if asked[r.url] in ("deep.example/a/b/c/d", host)]
+
+
 def test_top_inner_products(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(900, 8)) * rng.integers(1, 4, size=(900, 1))
