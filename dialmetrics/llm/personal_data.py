@@ -18,6 +18,14 @@ from dialmetrics.llm.common import free_name, let
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Alphabet whose positions are the values of an account number's characters.
 ACCOUNT_VALUES = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Countries by the number of characters in their account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 #: Characters before a match in which context words count.
 CONTEXT_CHARS = 40
 #: Proposals scoring less are not reported.
@@ -70,6 +78,13 @@ def _always(match: Column) -> Column:
     return F.lit(True)
 
 
+def _account_number(length: int, countries: str) -> str:
+    """The pattern of account numbers of one length, in groups of four characters."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
 @dataclass(frozen=True)
 class Proposal:
     """A pattern for one kind of data, its validator and its score.
@@ -110,6 +125,12 @@ ADDED = (
         "phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
         _always, 0.3, PHONE_WORDS,
     ),
+    # by each country's length, so that a word or number right after is left out; then of any length
+    Proposal(
+        "iban",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_account_number(*x) for x in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])",
+        mod97, 0.9,
+    ),
     Proposal(
         "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
         mod97, 0.9,

@@ -85,6 +85,17 @@ def test_personal_data(docs):
     assert texts[17] == "IBAN [IBAN] and phone [PHONE]"
 
 
+def test_account_numbers_before_capitals(spark):
+    # Published sample numbers, no one's accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"]
+    numbers += [n.replace(" ", "") for n in numbers]
+    texts = [f"{n} {after}" for n in numbers for after in ("BIC ABCDEF12", "BANK", "AG", "2024", "")] + [" ".join(numbers)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.with_personal_data(table).collect():
+        found = [row.text[s.start : s.end] for s in row.personal.all if s.kind == "iban"]
+        assert found == (numbers if row.text == texts[-1] else [numbers[row.doc_id // 5]])
+
+
 def test_encoding_and_round_trip(docs, ranks):
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
