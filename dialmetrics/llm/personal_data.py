@@ -186,7 +186,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     found = free_name(docs, "_base")
     whole = F.coalesce(F.col(text), F.lit(""))
     email = F.when(F.contains(whole, F.lit("@")), _spans(whole, BASE[0])).otherwise(F.array().cast(SPAN))
-    digits = F.when(whole.rlike("[0-9][^0-9]{0,3}[0-9]"), F.concat(*[_spans(whole, p) for p in BASE[1:]]))
+    digits = F.when(whole.rlike("[0-9]"), F.concat(*[_spans(whole, p) for p in BASE[1:]]))
     base = F.concat(email, F.coalesce(digits, F.array().cast(SPAN)))
 
     def extended(spans: Column, p: Proposal) -> Column:

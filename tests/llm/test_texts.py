@@ -96,6 +96,13 @@ def test_account_numbers_before_capitals(spark):
         assert found == (numbers if row.text == texts[-1] else [numbers[row.doc_id // 5]])
 
 
+def test_phone_numbers_with_wide_gaps(spark):
+    number = "+" + " -- ".join("123456789")  # made up
+    found = personal_data.with_personal_data(spark.createDataFrame([(f"at {number} now",)], "text string")).first().personal
+    assert [(s.kind, s.start, s.end) for s in found.base] == [("phone", 3, 3 + len(number))]
+    assert found.all == found.base
+
+
 def test_encoding_and_round_trip(docs, ranks):
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
