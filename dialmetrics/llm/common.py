@@ -25,10 +25,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs no recomputation of what went before.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
+    return written_once(df, scratch_path(df.sparkSession, purpose))
+
+
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new path of this run and read back."""
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run wrote to a scratch path and no longer reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def free_name(df: DataFrame, base: str) -> str:

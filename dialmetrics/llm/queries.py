@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmetrics.llm import byte_bpe, packing, page_text, personal_data, quality_rules, similar_documents, toxicity
-from dialmetrics.llm import vector_search, warc
+from dialmetrics.llm import license_scan, vector_clusters, vector_codes, vector_search, warc
 from dialmetrics.llm.common import read_table
 
 
@@ -92,3 +94,30 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return vector_search.top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _digest(numbers: np.ndarray) -> str:
+    """SHA-256 of whole numbers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.reshape(-1).tolist())).encode()).hexdigest()
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster out of eight, with the distance to its centroid and a digest of that."""
+    grouped, centroids = vector_clusters.cluster_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    digests = F.array(*[F.lit(_digest(c)) for c in centroids]).cast("array<string>")
+    return grouped.select("vec_id", "cluster.*", F.get(digests, F.col("cluster.cluster")).alias("centroid_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's four-byte code with its error, and the error summed over the vectors with its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    coded = coded.select("vec_id", "label", "code.*")
+    sums = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return license_scan.find_licenses(read_table(spark, folder, "documents"))
