@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dialmetrics.llm.common import slices
 from dialmetrics.llm.words import hashed_words, mixed
@@ -41,7 +41,7 @@ MOST_RUNS = 1_000_000
 
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _SPREAD = mixed(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
-SCANNED = "at long, run long, named struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,labels:array<string>>"
+NAMED = "n_words long, n_base long, first_word long, last_word long, base_labels array<string>"
 
 
 @cache
@@ -70,8 +70,8 @@ def _hashes_of(text: str) -> np.ndarray:
     return next(_words(pa.array([text])))[2].hashes
 
 
-def _named(hashes: np.ndarray, phrases: list[tuple[np.ndarray, str]]) -> dict:
-    """Where a text's words name a license."""
+def _named(hashes: np.ndarray, phrases: list[tuple[np.ndarray, str]]) -> tuple:
+    """Where a text's words name a license: the columns of :data:`NAMED`."""
     places, labels = [], set()
     for phrase, label in phrases:
         n = max(len(hashes) - len(phrase) + 1, 0)
@@ -80,39 +80,40 @@ def _named(hashes: np.ndarray, phrases: list[tuple[np.ndarray, str]]) -> dict:
             places.append(found)
             labels.add(label)
     ends = (int(min(p[0] for p in places)), int(max(p[-1] for p in places))) if places else (None, None)
-    return {
-        "n_words": len(hashes), "n_base": sum(map(len, places)), "first_word": ends[0], "last_word": ends[1],
-        "labels": sorted(labels),
-    }
+    return len(hashes), sum(map(len, places)), *ends, sorted(labels)
 
 
-def _scanned(phrases: list[tuple[np.ndarray, str]]):
-    """Per text a row with what it names, and a row ``(at, run)`` for every run of words."""
-    kind = pa.struct(
-        [*[(c, pa.int64()) for c in ("n_words", "n_base", "first_word", "last_word")], ("labels", pa.list_(pa.string()))]
-    )
+def _names(phrases: list[tuple[np.ndarray, str]]):
+    """A row per text with what it names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            names = batch.schema.names[:2]
-            for at, to, words in _words(batch.column(2)):
-                owner, places, runs, named = [], [], [], []
-                for d in range(to - at):
-                    hashes = words.hashes[words.first[d] : words.first[d + 1]]
-                    named.append(_named(hashes, phrases))
-                    runs.append(_runs(hashes))
-                    owner.append(np.full(len(runs[-1]), at + d))
-                    places.append(np.arange(len(runs[-1])))
-                ids = batch.select([0, 1]).slice(at, to - at)
-                none = pa.nulls(to - at, pa.int64())
-                yield pa.RecordBatch.from_arrays([*ids.columns, none, none, pa.array(named, kind)], [*names, "at", "run", "named"])
-                ids = batch.select([0, 1]).take(pa.array(np.concatenate(owner)))
-                cells = [pa.array(np.concatenate(places)), pa.array(np.concatenate(runs)), pa.nulls(ids.num_rows, kind)]
-                yield pa.RecordBatch.from_arrays([*ids.columns, *cells], [*names, "at", "run", "named"])
+            found = [
+                _named(words.hashes[words.first[d] : words.first[d + 1]], phrases)
+                for at, to, words in _words(batch.column(2)) for d in range(to - at)
+            ]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*found), [pa.int64()] * 4 + [pa.list_(pa.string())])]
+            if columns:
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:2], *columns], [*batch.schema.names[:2], *(c.split()[0] for c in NAMED.split(", "))]
+                )
 
     return run
 
 
+def _placed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row ``(at, run)`` for every run of words of every text."""
+    for batch in slices(batches):
+        for at, to, words in _words(batch.column(2)):
+            runs = [_runs(words.hashes[words.first[d] : words.first[d + 1]]) for d in range(to - at)]
+            sizes = [len(r) for r in runs]
+            ids = batch.select([0, 1]).take(pa.array(np.repeat(np.arange(at, to), sizes)))
+            places = np.concatenate([np.arange(n) for n in sizes])
+            yield pa.RecordBatch.from_arrays(
+                [*ids.columns, pa.array(places), pa.array(np.concatenate(runs))], [*ids.schema.names, "at", "run"]
+            )
+
+
 def find_licenses(
     docs: DataFrame, passages: Sequence[tuple[str, str]] | None = None, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -137,49 +138,45 @@ def find_licenses(
         raise ValueError(f"the passages have {len(table)} runs of words, more than {MOST_RUNS}")
     templates = F.broadcast(spark.createDataFrame(table, "run long, passage int, place long, label string, size int"))
 
-    named = [(_hashes_of(phrase), label) for phrase, label in PHRASES.items()]
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
-    ids = [StructField("id", rows.schema["id"].dataType), rows.schema["mark"]]
-    scanned = rows.mapInArrow(_scanned(named), StructType(ids + StructType.fromDDL(SCANNED).fields))
-
-    # equal rows have equal results: they are found once and counted
-    hits = scanned.join(templates, "run", "left").where("named is not null or passage is not null")
-    votes = hits.groupBy("id", "mark", "passage", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.first("named", True).alias("named"), F.count("named").alias("copies"),
-        F.first("label", True).alias("label"), F.first("size", True).alias("size"), F.collect_set("place").alias("places"),
+    key = [StructField("id", rows.schema["id"].dataType), rows.schema["mark"]]
+    runs = rows.mapInArrow(_placed_runs, StructType([*key, StructField("at", LongType()), StructField("run", LongType())]))
+    votes = runs.join(templates, "run").groupBy("id", "mark", "passage", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.first("label").alias("label"), F.first("size").alias("size"), F.collect_set("place").alias("places"),
         F.min("at").alias("start"), F.max("at").alias("end"),
     )
     order = Window.partitionBy("id", "mark", "passage").orderBy("diagonal")
     begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SHIFT, F.lit(True))
-    span = F.sum(begins.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    span = F.sum(F.col("begins").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     spans = votes.withColumn("begins", begins).withColumn("span", span).groupBy("id", "mark", "passage", "span").agg(
-        F.first("named", True).alias("named"), F.sum("copies").alias("copies"), F.first("label", True).alias("label"),
-        F.first("size", True).alias("size"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
+        F.first("label").alias("label"), F.first("size").alias("size"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
         F.min("start").alias("start"), F.max("end").alias("end"),
     )
-    following = F.concat(F.slice("places", 2, F.greatest(F.size("places") - 1, F.lit(0))), F.array(F.col("size").cast("long")))
+    following = F.concat(F.slice("places", 2, F.size("places")), F.array(F.col("size").cast("long")))
     steps = F.zip_with("places", following, lambda a, b: F.least(b - a, F.lit(RUN)))
     covered = F.aggregate(steps, F.lit(0).cast("long"), lambda total, s: total + s) / F.col("size")
-    spans = spans.withColumn("covered", covered).withColumn("found", F.coalesce(F.col("covered") >= COVER, F.lit(False)))
+    found = spans.withColumn("covered", covered).where(F.col("covered") >= COVER)
+
     # licenses share wording: of the passages found in overlapping places, the best covered counts,
     # and of equals the one that is as long as its quotation
-    order = Window.partitionBy("id", "mark", "found").orderBy("start", "end", "passage")
+    order = Window.partitionBy("id", "mark").orderBy("start", "end", "passage")
     apart = F.coalesce(F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    spans = spans.withColumn("begins", apart)
-    spans = spans.withColumn("area", F.sum(F.col("begins").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    area = F.sum(F.col("apart").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     fit = F.struct("covered", -F.abs(F.col("end") - F.col("start") + RUN - F.col("size")))
-    best = F.max(fit).over(Window.partitionBy("id", "mark", "found", "area"))
-    counts = F.col("found") & (fit == F.col("best"))
-    quoted = spans.withColumn("best", best).groupBy("id", "mark").agg(
-        F.first("named", True).alias("named"), F.sum("copies").alias("copies"),
-        F.collect_set(F.when(counts, F.col("label"))).alias("quoted"),
-        F.max(F.when(counts, F.col("covered"))).alias("share"),
+    best = F.max(fit).over(Window.partitionBy("id", "mark", "area"))
+    found = found.withColumn("apart", apart).withColumn("area", area).withColumn("best", best).where(fit == F.col("best"))
+    quoted = found.groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark")).agg(
+        F.collect_set("label").alias("quoted"), F.max("covered").alias("share")
     )
-    base = F.col("named.labels")
-    return quoted.select(
-        F.col("id").alias(doc_id), "named.n_words", "named.n_base", "named.first_word", "named.last_word",
+
+    phrases = [(_hashes_of(phrase), label) for phrase, label in PHRASES.items()]
+    named = rows.mapInArrow(_names(phrases), StructType(key + StructType.fromDDL(NAMED).fields))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark"))
+    base = F.col("base_labels")
+    return named.join(quoted, same, "left").select(
+        F.col("id").alias(doc_id), "n_words", "n_base", "first_word", "last_word",
         F.array_join(base, ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, "quoted")), ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.coalesce("quoted", F.array().cast("array<string>")))), ",").alias("labels"),
         F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
-    ).drop("copy")
+    )
