@@ -56,25 +56,26 @@ def agent_shifts(agent_log: DataFrame, gap: dt.timedelta = dt.timedelta(hours=4)
 def call_volume_forecast(call_log: DataFrame, day: dt.date | str, weeks: int = LOOKBACK_WEEKS) -> DataFrame:
     """Expected calls per tenant for each of the 168 hours from ``day``, from earlier calls only.
 
-    The forecast is the tenant's mean for the same hour of the week over the
-    last ``weeks`` weeks, or over those since its first call if that is fewer.
-    Every tenant with a call before ``day`` has all hours; quiet ones expect 0.
+    The forecast is the tenant's mean for the same hour of the week. It counts
+    the times that hour came since the tenant's first call, but at most the
+    last ``weeks``. Every tenant with a call before ``day`` has all hours;
+    quiet ones expect 0.
     """
     first = as_date(day)
     at = F.col("call_date")
-    past = call_log.where(at < ntz(first))
     days_back = F.datediff(F.lit(first), F.to_date(at))
     hour = F.pmod(-days_back, F.lit(7)) * 24 + F.hour(at)
-    counts = past.groupBy("call_center", hour.alias("hour")).agg(
-        F.count_if(days_back <= 7 * weeks).alias("calls"), F.max(days_back).alias("days_back")
+    hours_back = days_back * 24 - F.hour(at)  # from the start of the call's hour
+    counts = call_log.where(at < ntz(first)).groupBy("call_center", hour.alias("hour")).agg(
+        F.count_if(days_back <= 7 * weeks).alias("calls"), F.max(hours_back).alias("hours_back")
     )
     tenants = counts.groupBy("call_center").agg(
-        F.least(F.ceil(F.max("days_back") / 7), F.lit(weeks)).alias("weeks"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "calls"))).alias("calls"),
+        F.max("hours_back").alias("hours_back"), F.map_from_entries(F.collect_list(F.struct("hour", "calls"))).alias("calls"),
     )
-    hours = tenants.select("call_center", "weeks", "calls", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("hour"))
+    hours = tenants.select("call_center", "hours_back", "calls", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("hour"))
+    times = F.least(F.floor((F.col("hours_back") + F.col("hour")) / 168), F.lit(weeks))
     return hours.select(
         "call_center",
         (ntz(first) + F.make_dt_interval(hours=F.col("hour"))).alias("window_start"),
-        (F.coalesce(F.try_element_at("calls", F.col("hour")), F.lit(0)) / F.col("weeks")).alias("expected_calls"),
+        (F.coalesce(F.try_element_at("calls", F.col("hour")), F.lit(0)) / F.greatest(times, F.lit(1))).alias("expected_calls"),
     )

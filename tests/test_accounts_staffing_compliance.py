@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from dialmetrics.plans.staffing import agent_shifts, call_volume_forecast
 from dialmetrics.sinks.history import read_history
 from dialmetrics.sources.tables import read_dialer_tables, read_export
 from dialmetrics.sqlfiles import load_sql
+from tests.conftest import data_root
 from tests.oracle import same_rows
 
 PLANS = plans_mod.__file__
@@ -70,8 +72,9 @@ def test_shift_across_midnight_and_exact_gap(spark):
     assert shifts[0].shift_end == dt.datetime(2024, 3, 2, 3, 1)
 
 
-def test_forecast_beats_last_week_and_ignores_the_future(spark, sf001):
-    calls = read_export(spark, sf001, "call_log")
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forecast_beats_last_week_and_ignores_the_future(spark, tables):
+    calls = read_export(spark, os.path.join(data_root(), tables), "call_log")
     day = dt.datetime(2024, 3, 18)
     forecast = {(r.call_center, r.window_start): r.expected_calls for r in call_volume_forecast(calls, day).collect()}
     known = calls.where(F.col("call_date") < F.lit("2024-03-18").cast("timestamp_ntz"))
