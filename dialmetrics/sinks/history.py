@@ -19,11 +19,9 @@ cannot overwrite files it is still reading.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialmetrics.schemas import HISTORY_PARTITIONS, SCORECARD, SCORECARD_COLUMNS, SCORECARD_KEY
 from dialmetrics.session import checkpoint_root
@@ -69,10 +67,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
     Partition values are read with their declared types. A tenant named
     ``''`` is stored as Spark's default partition and read back as ``''``.
+    Blank rows, which mark emptied tenant-days, have no counts and are left out.
     """
     if not history_exists(spark, path):
         return spark.createDataFrame([], SCORECARD)
-    df = spark.read.schema(SCORECARD).option("basePath", path).parquet(path)
+    df = spark.read.schema(SCORECARD).option("basePath", path).parquet(path).where(F.col("total_calls").isNotNull())
     return df.withColumn("call_center", F.coalesce(F.col("call_center"), F.lit(""))).select(*SCORECARD_COLUMNS)
 
 
@@ -94,32 +93,17 @@ def replace_history(rows: DataFrame, path: str) -> None:
 def replace_tenant_days(spark: SparkSession, rows: DataFrame, path: str, tenant_days: DataFrame) -> None:
     """Make history hold exactly ``rows`` for every pair ``(call_center, log_date)`` in ``tenant_days``.
 
-    Pairs that have rows are replaced by dynamic partition overwrite in one
-    job. A pair that held rows but now has none is emptied by overwriting its
-    own folder with no rows. Files of other pairs are never rewritten, so a
-    job that dies halfway leaves them whole and can run again.
+    One job does all of it by dynamic partition overwrite. A pair that held
+    rows but now has none gets a blank row, which :func:`read_history` leaves
+    out: Spark only overwrites partitions that receive a row. Files of other
+    pairs are never rewritten, and a job that dies leaves all files whole.
     """
     checkpoint_root(spark)
     new = rows.select(*SCORECARD_COLUMNS).checkpoint()
-    pairs = tenant_days.select(*HISTORY_PARTITIONS).distinct()
-    stale = pairs.join(new.select(*HISTORY_PARTITIONS).distinct(), HISTORY_PARTITIONS, "left_anti")
-    folders = _partition_folders(spark, path, stale)
-    replace_history(new, path)
-    columns = StructType([f for f in SCORECARD.fields if f.name not in HISTORY_PARTITIONS])
-    for folder in folders:
-        spark.createDataFrame([], columns).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-
-
-def _partition_folders(spark: SparkSession, path: str, tenant_days: DataFrame) -> list[str]:
-    """The folders that hold history rows of the given tenant-days."""
-    if not history_exists(spark, path):
-        return []
-    held = spark.read.schema(SCORECARD).option("basePath", path).parquet(path)
-    held = held.select(
-        F.coalesce("call_center", F.lit("")).alias("call_center"), "log_date", F.col("_metadata.file_path").alias("file")
-    )
-    files = held.join(tenant_days, HISTORY_PARTITIONS, "left_semi").select("file").distinct().collect()
-    return sorted({unquote(r.file.rpartition("/")[0]) for r in files})
+    held = read_history(spark, path).select(*HISTORY_PARTITIONS).distinct()
+    emptied = tenant_days.select(*HISTORY_PARTITIONS).distinct().join(held, HISTORY_PARTITIONS, "left_semi")
+    emptied = emptied.join(new.select(*HISTORY_PARTITIONS).distinct(), HISTORY_PARTITIONS, "left_anti")
+    replace_history(new.unionByName(emptied.checkpoint(), allowMissingColumns=True), path)
 
 
 def write_history(spark: SparkSession, rows: DataFrame, path: str, mode: str = "append") -> None:

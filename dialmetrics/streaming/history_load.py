@@ -1,8 +1,8 @@
 """Streaming daily load: append each day's scorecard to history once the day is final.
 
-A day is final once rows more than three days newer than its end have
-arrived (the aggregation's watermark has passed it), or when the input is
-declared finished. After each micro-batch the newly final days are scored
+A day is final once both logs have brought rows more than three days newer
+than its end, or when the input is declared finished. A log that lags behind
+holds back the days it may still add to. After each micro-batch the newly final days are scored
 from the current agent-day statistics and written to history for the active
 tenants. The write replaces those tenant-day partitions, so a batch replayed
 after a restart rewrites the same rows instead of doubling them, and a small
@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dialmetrics.operators.tenants import active_tenant_names
 from dialmetrics.sinks.history import read_history, replace_history
 from dialmetrics.sources.tables import DialerTables
-from dialmetrics.streaming.scorecard import current_facts, days_seen, scorecard_from_facts, start_agent_day_facts
+from dialmetrics.streaming.scorecard import (
+    LATEST, current_facts, days_seen, scorecard_from_facts, start_agent_day_facts,
+)
 
 #: Days after its end by which a day is final.
 FINAL_AFTER = dt.timedelta(days=3)
@@ -49,21 +51,20 @@ def load_final_days(
 ) -> list[dt.date]:
     """Score and write every final day not loaded yet; returns the days written.
 
-    Only the per-day summaries and the facts of the newly final days are
-    read, so the cost of a batch does not grow with the stream's history.
+    Only the table of days and the facts of the newly final days are read, so the cost of a batch does not grow with the stream's history.
     The list of days is bounded by the calendar, not by the data, so it is
     gathered on the driver.
     """
     seen = days_seen(spark, facts_path).collect()
     if not seen:
         return []
-    newest = max(r.latest for r in seen)
+    newest = [max((r[c] for r in seen if r[c]), default=dt.datetime.min) for c in LATEST]
     loaded = _loaded_days(spark, history_path)
     final = sorted(
         r.log_date
         for r in seen
         if r.log_date not in loaded
-        and (input_finished or newest > dt.datetime.combine(r.log_date, dt.time()) + dt.timedelta(days=1) + FINAL_AFTER)
+        and (input_finished or min(newest) > dt.datetime.combine(r.log_date, dt.time()) + dt.timedelta(days=1) + FINAL_AFTER)
     )
     if not final:
         return []

@@ -50,13 +50,12 @@ def start_hourly_call_volume(
 ) -> StreamingQuery:
     """Start the hourly volume stream; progress is saved under ``checkpoint_path``.
 
-    Each batch's updated hours are grouped by hour before writing, so a batch
-    writes a file per hour it touched rather than one per state partition.
+    Each batch's updated hours are few rows, written as one file.
     """
     updates = hourly_updates(read_log_stream(spark, calls_path, "call_log", files_per_trigger))
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch.repartition("window_start"), batch_id, out_path))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, out_path, HOURLY, HOURLY_KEYS))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

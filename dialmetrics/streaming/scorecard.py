@@ -28,23 +28,24 @@ from dialmetrics.plans.scorecard import assemble, log_events, stat_aggregates
 from dialmetrics.schemas import SCORECARD_COLUMNS, struct_of
 from dialmetrics.sources.tables import DialerTables
 from dialmetrics.streaming.events import LATENESS, event_instant, read_log_stream
-from dialmetrics.streaming.sinks import batch_path, latest_per_key, read_batches, write_batch
+from dialmetrics.streaming.sinks import latest_per_key, newest_batch, read_batch, write_batch
 
 #: One row per tenant, login and day: the additive statistics of both logs.
 AGENT_DAY_FACTS = struct_of(
     "call_center string, agent_key string, log_date date, total_calls bigint, "
     "human_answered_calls bigint, drop_calls bigint, adc_calls bigint, activity_rows bigint, "
     "booked_calls bigint, answering_machine_calls bigint, wait_values bigint, talk_sec bigint, "
-    "wait_sec bigint, pause_sec bigint, dispo_sec bigint, dead_sec bigint, latest_event timestamp_ntz"
+    "wait_sec bigint, pause_sec bigint, dispo_sec bigint, dead_sec bigint, latest_call timestamp_ntz, latest_activity timestamp_ntz"
 )
 FACT_KEYS = ["call_center", "agent_key", "log_date"]
+LATEST = ["latest_call", "latest_activity"]
 
-#: Per micro-batch and day: the newest event time among the day's updated facts.
-DAY_PROGRESS = struct_of("log_date date, latest timestamp_ntz")
+#: One row per day seen so far: the newest row of each log on that day.
+DAY_PROGRESS = struct_of("log_date date, latest_call timestamp_ntz, latest_activity timestamp_ntz")
 
 
 def progress_path(facts_path: str) -> str:
-    """Where the per-batch day summaries of a facts table are kept."""
+    """Where the days seen up to each batch of a facts table are kept."""
     return f"{facts_path.rstrip('/')}_days"
 
 
@@ -66,7 +67,11 @@ def agent_day_updates(events: DataFrame) -> DataFrame:
     """
     return (
         events.groupBy("call_center", "agent_key", F.window("event_ts", "1 day"))
-        .agg(F.min(F.to_date("at")).alias("log_date"), *stat_aggregates(), F.max("at").alias("latest_event"))
+        .agg(
+            F.min(F.to_date("at")).alias("log_date"), *stat_aggregates(),
+            F.max(F.when(F.col("is_call"), F.col("at"))).alias("latest_call"),
+            F.max(F.when(F.col("is_activity"), F.col("at"))).alias("latest_activity"),
+        )
         .select(*AGENT_DAY_FACTS.fieldNames())
     )
 
@@ -85,8 +90,9 @@ def start_agent_day_facts(
     """Start the aggregation of both log streams into ``facts_path``.
 
     Facts are written per batch and day, one file per day (a day's updated
-    keys are bounded by its agents); a small summary per batch (newest event
-    per day) goes to :func:`progress_path`. Progress (offsets and
+    keys are bounded by its agents). The table of days seen so far goes to
+    :func:`progress_path`; each batch reads it as the one before left it.
+    Progress (offsets and
     state) is saved under ``checkpoint_path``, so a restarted query resumes
     where it stopped. ``on_batch`` runs after each
     micro-batch's facts are written. With ``available_now`` the query
@@ -100,13 +106,14 @@ def start_agent_day_facts(
         prepare=with_watermark,
     )
 
+    def write_days(days: DataFrame, batch_id: int) -> None:
+        write_batch(days, batch_id, progress_path(facts_path), DAY_PROGRESS, ["log_date"])
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.repartition("log_date"), batch_id, facts_path, partition_by=["log_date"])
-        written = spark.read.schema(AGENT_DAY_FACTS).option("basePath", batch_path(facts_path, batch_id)).parquet(
-            batch_path(facts_path, batch_id)
-        )
-        summary = written.groupBy("log_date").agg(F.max("latest_event").alias("latest"))
-        write_batch(summary.coalesce(1), batch_id, progress_path(facts_path))
+        write_batch(batch, batch_id, facts_path, AGENT_DAY_FACTS, FACT_KEYS, group_by="log_date")
+        updated = read_batch(spark, facts_path, batch_id, AGENT_DAY_FACTS).select(*DAY_PROGRESS.fieldNames())
+        seen = read_batch(spark, progress_path(facts_path), batch_id - 1, DAY_PROGRESS).unionByName(updated)
+        write_days(seen.groupBy("log_date").agg(*[F.max(c).alias(c) for c in LATEST]), batch_id)
         if on_batch:
             on_batch(batch_id)
 
@@ -127,11 +134,9 @@ def current_facts(spark: SparkSession, facts_path: str, days: list | None = None
 
 
 def days_seen(spark: SparkSession, facts_path: str) -> DataFrame:
-    """Every day with facts so far and the newest event time seen for it."""
-    rows = read_batches(spark, progress_path(facts_path), DAY_PROGRESS)
-    if rows is None:
-        return spark.createDataFrame([], DAY_PROGRESS)
-    return rows.groupBy("log_date").agg(F.max("latest").alias("latest"))
+    """Every day with facts so far and the newest row of each log on it."""
+    path = progress_path(facts_path)
+    return read_batch(spark, path, newest_batch(spark, path), DAY_PROGRESS)
 
 
 def scorecard_from_facts(facts: DataFrame, dialer_users: DataFrame) -> DataFrame:
@@ -142,4 +147,3 @@ def scorecard_from_facts(facts: DataFrame, dialer_users: DataFrame) -> DataFrame
 def current_scorecard(spark: SparkSession, facts_path: str, dialer_users: DataFrame) -> DataFrame:
     """The scorecard of every day seen so far."""
     return scorecard_from_facts(current_facts(spark, facts_path), dialer_users)
-

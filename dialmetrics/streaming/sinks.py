@@ -1,9 +1,12 @@
 """Idempotent micro-batch output for stateful aggregations in update mode.
 
-Each micro-batch's updated aggregates are written to their own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a restart
-replaces its earlier output instead of adding to it. Readers take, per key,
-the row of the highest batch, which is the aggregate's current value.
+Each micro-batch's updated aggregates are written to their own folder with
+overwrite, so a batch replayed after a restart replaces its earlier output
+instead of adding to it. Every :data:`FAN`-th batch also writes the current
+rows of the last :data:`FAN` batches as one folder, every ``FAN ** 2``-th those
+of the last ``FAN ** 2``, and so on. Readers take the fewest folders that cover
+all batches: their number grows with the logarithm of the number of batches.
+Per key, the row of the highest batch is the aggregate's current value.
 """
 
 from __future__ import annotations
@@ -14,33 +17,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Folders that are merged into one.
+FAN = 8
 
-def batch_path(path: str, batch_id: int) -> str:
-    """The folder of one micro-batch's output."""
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
 
+def batch_path(path: str, batch_id: int, span: int = 1) -> str:
+    """The folder with the output of the ``span`` micro-batches up to ``batch_id``."""
+    return f"{path.rstrip('/')}/span={span}/batch_id={batch_id}"
 
-def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's updated rows under ``path/batch_id=<batch_id>``, replacing a replay.
 
-    ``partition_by`` adds folders inside the batch (for example per day), so
-    readers that need a few days skip the rest.
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def newest_batch(spark: SparkSession, path: str) -> int:
+    """The number of the last micro-batch written under ``path``, or -1; batches are numbered without gaps from 0."""
+    step = 1
+    while _exists(spark, batch_path(path, step - 1)):
+        step *= 2
+    newest = -1
+    while step:
+        if _exists(spark, batch_path(path, newest + step)):
+            newest += step
+        step //= 2
+    return newest
+
+
+def covering_folders(path: str, newest: int) -> list[str]:
+    """The fewest folders that hold the output of all batches up to ``newest``."""
+    span = 1
+    while span * FAN <= newest + 1:
+        span *= FAN
+    folders, done = [], 0
+    while done <= newest:
+        while done + span > newest + 1:
+            span //= FAN
+        done += span
+        folders.append(batch_path(path, done - 1, span))
+    return folders
+
+
+def _read(spark: SparkSession, path: str, folders: list[str], schema: StructType) -> DataFrame:
+    full = StructType(list(schema.fields)).add("span", "long").add("batch_id", "long")
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
+
+
+def _current(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+
+def write_batch(
+    batch: DataFrame, batch_id: int, path: str, schema: StructType, keys: Sequence[str], group_by: str | None = None,
+) -> None:
+    """Write one micro-batch's updated rows, replacing a replay, and merge the batches that are due.
+
+    ``schema`` lists the columns and ``keys`` those that identify a row. With
+    ``group_by``, rows lie in a folder per value of that column (for example
+    per day), so readers that need few values skip the rest.
     """
-    writer = batch.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(path, batch_id))
+    spark = batch.sparkSession
+
+    def write(rows: DataFrame, folder: str) -> None:
+        writer = (rows.repartition(group_by) if group_by else rows.coalesce(1)).write.mode("overwrite")
+        (writer.partitionBy(group_by) if group_by else writer).option("partitionOverwriteMode", "static").parquet(folder)
 
+    write(batch, batch_path(path, batch_id))
+    span = 1
+    while (batch_id + 1) % (span * FAN) == 0:
+        parts = [batch_path(path, batch_id - i * span, span) for i in range(FAN)]
+        span *= FAN
+        write(_current(_read(spark, path, parts, schema), schema, keys), batch_path(path, batch_id, span))
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """All micro-batch rows written under ``path`` with their ``batch_id``; None before the first."""
-    full = StructType(list(schema.fields)).add("batch_id", "long")
-    try:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of one micro-batch; none for a batch before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return _read(spark, path, [batch_path(path, batch_id)], schema).select(*schema.fieldNames())
 
 
 def latest_per_key(
@@ -48,16 +104,12 @@ def latest_per_key(
 ) -> DataFrame:
     """Current value per key: the row of the highest batch that updated it.
 
-    ``schema`` lists the written columns (without ``batch_id``). Keys compare
-    NULL equal to NULL, as in the aggregation that produced them. ``where``
-    filters rows before the aggregation; on a partition column it prunes
-    folders.
+    Keys compare NULL equal to NULL, as in the aggregation that produced them.
+    ``where`` filters rows before the aggregation; on a partition column it
+    prunes folders.
     """
-    rows = read_batches(spark, path, schema)
-    if rows is None:
+    newest = newest_batch(spark, path)
+    if newest < 0:
         return spark.createDataFrame([], schema)
-    if where is not None:
-        rows = rows.where(where)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+    rows = _read(spark, path, covering_folders(path, newest), schema)
+    return _current(rows if where is None else rows.where(where), schema, keys)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from dialmetrics.plans.loads import loadable_tenants
 from dialmetrics.plans.scorecard import agent_scorecard
-from dialmetrics.sources.tables import DialerTables
+from dialmetrics.sources.tables import DialerTables, read_dialer_tables, read_export
 from dialmetrics.streaming import history_load, hourly
 from dialmetrics.streaming.scorecard import current_scorecard, start_agent_day_facts
 from tests import fixture
@@ -69,9 +71,9 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
 
     schema = struct_of("k string, v bigint")
     path = f"{scratch}/out"
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, path)
-    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
-    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path)
+    for batch_id, batch in enumerate([[("a", 1), ("b", 1)], [("a", 2)]]):
+        write_batch(spark.createDataFrame(batch, schema), batch_id, path, schema, ["k"])
+    write_batch(spark.createDataFrame([("a", 2)], schema), 1, path, schema, ["k"])
     got = {(r.k, r.v) for r in latest_per_key(spark, path, schema, ["k"]).collect()}
     assert got == {("a", 2), ("b", 1)}
     assert latest_per_key(spark, f"{scratch}/nothing", schema, ["k"]).count() == 0
@@ -111,3 +113,39 @@ def test_a_log_that_runs_ahead_makes_no_rows_of_the_other_late(spark, scratch):
     ).awaitTermination()
     whole = DialerTables(calls.drop("_day"), activity.drop("_day"), t.dialer_users, t.system_statuses, t.campaign_statuses)
     assert rows(current_scorecard(spark, f"{scratch}/facts", t.dialer_users)) == rows(agent_scorecard(whole, None))
+
+
+def test_few_folders_are_read_however_many_batches_there_were(spark, scratch):
+    from dialmetrics.schemas import struct_of
+    from dialmetrics.streaming.sinks import FAN, covering_folders, latest_per_key, newest_batch, write_batch
+
+    schema, path, want = struct_of("k bigint, v bigint"), f"{scratch}/out", {}
+    for n in range(FAN * FAN + FAN + 2):
+        batch = [(n % 5, n), (100 + n // 7, n)] if n != 3 else []  # one batch without rows
+        want |= dict(batch)
+        write_batch(spark.createDataFrame(batch, schema), n, path, schema, ["k"])
+        if n == FAN - 1:  # a replay merges again
+            write_batch(spark.createDataFrame(batch, schema), n, path, schema, ["k"])
+    assert newest_batch(spark, path) == n
+    current = latest_per_key(spark, path, schema, ["k"])
+    assert {r.k: r.v for r in current.collect()} == want
+    assert len(current.inputFiles()) == 4
+    assert max(len(covering_folders(path, n)) for n in range(FAN**4)) == 4 * (FAN - 1)
+
+
+@pytest.mark.parametrize("whole", ["call_log", "agent_log"])
+def test_history_waits_for_the_log_that_lags(spark, scratch, sf0001, whole):
+    t, registry = read_dialer_tables(spark, sf0001), read_export(spark, sf0001, "registry")
+    logs = {"call_log": (read_export(spark, sf0001, "call_log"), "call_date"), "agent_log": (read_export(spark, sf0001, "agent_log"), "event_time")}
+    facts, chk, hist = f"{scratch}/facts", f"{scratch}/chk", f"{scratch}/history"
+    cuts = [F.lit(c).cast("timestamp_ntz") for c in ("2000-01-01", "2024-03-05", "2024-03-15", "2100-01-01")]
+    for part in range(3):
+        for name, (log, at) in logs.items():
+            chunk = log if name == whole else log.where((F.col(at) >= cuts[part]) & (F.col(at) < cuts[part + 1]))
+            if part == 0 or name != whole:
+                chunk.coalesce(1).write.mode("append").parquet(f"{scratch}/in/{name}")
+        history_load.start_streaming_history_load(
+            spark, f"{scratch}/in/call_log", f"{scratch}/in/agent_log", t, registry, facts, hist, chk
+        ).awaitTermination()
+    out = history_load.finish_streaming_history_load(spark, facts, t, registry, hist)
+    assert rows(out) == rows(agent_scorecard(t.restricted_to(loadable_tenants(registry)), None))
