@@ -367,3 +367,14 @@ def drop_rate_compliance(spark: SparkSession, source: str, days: int = 7, limit:
 def repeat_dial_breaches(spark: SparkSession, source: str, cap: int) -> DataFrame:
     """Numbers that a tenant called more than ``cap`` times within seven days."""
     return compliance.repeat_dial_breaches(read_export(spark, source, "call_log"), cap)
+
+
+def peak_concurrent_agents(spark: SparkSession, source: str) -> DataFrame:
+    """Most agents at work at one moment, per tenant and hour."""
+    return staffing.peak_concurrent_agents(read_export(spark, source, "agent_log"))
+
+
+def fair_agent_comparison(spark: SparkSession, source: str, day: Day = None, days: int = 28) -> DataFrame:
+    """Bookings per agent beside those expected from the agent's campaigns and hours."""
+    lookups = [read_export(spark, source, name) for name in ("system_statuses", "campaign_statuses")]
+    return reports.fair_agent_comparison(read_export(spark, source, "agent_log"), *lookups, as_date(day), days)

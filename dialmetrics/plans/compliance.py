@@ -1,14 +1,19 @@
-"""Limits on automatic dialling: the share of dropped calls and repeated calls to one number."""
+"""Rules that protect the people called: dialling limits, opt-outs and the erasure of personal data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialmetrics.operators.metrics import DROP_CODE
 from dialmetrics.operators.statuses import human_answered_codes
 from dialmetrics.operators.windows import day_window
 
+#: Disposition of a call whose person asked not to be called again.
+OPT_OUT_CODE = "DNC"
+#: Log columns that identify a person called.
+PERSONAL_COLUMNS = ("phone_number", "lead_id", "comments")
+
 
 def drop_rate_compliance(call_log: DataFrame, system_statuses: DataFrame, days: int = 7, limit: float = 0.03) -> DataFrame:
     """Per campaign and day with calls, the share of dropped among answered calls of the last ``days`` days.
@@ -60,3 +65,64 @@ def repeat_dial_breaches(call_log: DataFrame, cap: int) -> DataFrame:
     return counted.where((F.col("is_context") == 0) & (F.col("calls") > cap)).groupBy(*number).agg(
         F.max("calls").alias("most_calls"), F.sum("n").alias("breach_calls"), F.min("call_date").alias("first_breach")
     )
+
+
+def do_not_call_list(call_log: DataFrame) -> DataFrame:
+    """Per tenant, the numbers whose owners asked not to be called, with the calls made to them since.
+
+    Numbers are compared by their digits. Repeated rows are one call. Only the
+    calls after an opt-out are compared in full to find repeats.
+    """
+    number = ["call_center", "digits"]
+    calls = call_log.withColumn("digits", F.regexp_replace("phone_number", "[^0-9]", "")).where(
+        (F.col("digits") != "") & F.col("call_date").isNotNull()
+    )
+    listed = calls.where(F.col("status") == OPT_OUT_CODE).groupBy(*number).agg(F.min("call_date").alias("opted_out_at"))
+    later = calls.join(listed, number).where(F.col("call_date") > F.col("opted_out_at")).distinct().groupBy(*number).agg(
+        F.count(F.lit(1)).alias("calls_after"), F.max("call_date").alias("last_call_after")
+    )
+    return listed.join(later, number, "left").select(
+        "call_center", F.col("digits").alias("phone_number"), "opted_out_at",
+        F.coalesce("calls_after", F.lit(0)).cast("long").alias("calls_after"), "last_call_after",
+    )
+
+
+def write_do_not_call_list(spark: SparkSession, call_log: DataFrame, path: str) -> DataFrame:
+    """Write :func:`do_not_call_list` as a new table for the dialer and read it back."""
+    listed = do_not_call_list(call_log)
+    listed.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(listed.schema).parquet(path)
+
+
+def erase_personal_data(call_log: DataFrame, agent_log: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both logs without the number, lead and comments of people who asked to be forgotten.
+
+    ``requests`` holds ``(call_center, phone_number)``. A person's leads are
+    those of calls to the number; rows with the number or one of the leads are
+    blanked in these columns and stay otherwise as they are.
+    """
+    numbers = requests.select("call_center", "phone_number").dropna().distinct().withColumn("asked", F.lit(True))
+    leads = call_log.join(numbers, ["call_center", "phone_number"], "left_semi").select("call_center", "lead_id")
+    leads = leads.dropna().distinct().withColumn("theirs", F.lit(True))
+
+    def blanked(log: DataFrame, found: DataFrame, marks: list[str]) -> DataFrame:
+        personal = F.coalesce(*marks, F.lit(False))
+        return found.select(
+            *[F.when(~personal, F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in log.columns]
+        )
+
+    calls = call_log.join(numbers, ["call_center", "phone_number"], "left").join(leads, ["call_center", "lead_id"], "left")
+    activity = agent_log.join(leads, ["call_center", "lead_id"], "left")
+    return blanked(call_log, calls, ["asked", "theirs"]), blanked(agent_log, activity, ["theirs"])
+
+
+def write_erased_logs(
+    spark: SparkSession, call_log: DataFrame, agent_log: DataFrame, requests: DataFrame, target: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write both logs after :func:`erase_personal_data` in full to new tables under ``target`` and read them back."""
+    written = []
+    for name, log in zip(("call_log", "agent_log"), erase_personal_data(call_log, agent_log, requests)):
+        path = f"{target.rstrip('/')}/{name}.parquet"
+        log.write.mode("errorifexists").parquet(path)
+        written.append(spark.read.schema(log.schema).parquet(path))
+    return written[0], written[1]

@@ -16,7 +16,7 @@ from dialmetrics.functions.dates import as_date
 from dialmetrics.functions.numbers import ratio_half_up, units_of
 from dialmetrics.operators.agents import accounts
 from dialmetrics.operators.metrics import ANSWERING_MACHINE_CODE, DROP_CODE, TIME_COLUMNS
-from dialmetrics.operators.statuses import status_flags
+from dialmetrics.operators.statuses import sale_statuses, status_flags
 from dialmetrics.operators.windows import day_window
 from dialmetrics.plans.scorecard import agent_day_stats
 from dialmetrics.sources.tables import DialerTables
@@ -275,3 +275,31 @@ def hourly_call_volume(call_log: DataFrame) -> DataFrame:
         "call_center", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "calls", "drops",
     )
+
+
+def fair_agent_comparison(
+    agent_log: DataFrame, system_statuses: DataFrame, campaign_statuses: DataFrame, day: dt.date | str, days: int
+) -> DataFrame:
+    """Per agent, bookings made beside those that the agent's campaigns and hours of day would lead to expect.
+
+    An outcome is an activity row with a user and a status; repeated rows are
+    one. All agents of a tenant together set the booking rate of a campaign
+    and hour. The rows are counted per agent, campaign and hour first.
+    """
+    sales = sale_statuses(system_statuses, campaign_statuses).withColumn("sale", F.lit(True))
+    rows = day_window(agent_log, "event_time", day, days).where(F.col("user").isNotNull() & F.col("status").isNotNull())
+    group = ["call_center", "campaign_id", "hour"]
+    outcomes = rows.select(
+        "call_center", "agent_log_id", "user", "campaign_id", F.hour("event_time").alias("hour"), "status"
+    ).distinct()
+    counts = outcomes.join(sales, ["call_center", "status"], "left").groupBy(*group, "user").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("sale", F.lit(False))).alias("booked")
+    )
+    everyone = Window.partitionBy(*group)
+    rated = counts.withColumn("rate", F.sum("booked").over(everyone) / F.sum("n").over(everyone))
+    agents = rated.groupBy("call_center", F.col("user").alias("agent_id")).agg(
+        F.sum("n").alias("outcomes"), F.sum("booked").alias("booked_calls"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected_bookings"),
+    )
+    index = F.when(F.col("expected_bookings") > 0, F.col("booked_calls") / F.col("expected_bookings"))
+    return agents.withColumn("booking_index", index)

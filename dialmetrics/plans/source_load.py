@@ -25,7 +25,8 @@ from dialmetrics.sources.tables import DialerTables
 SOURCE_TABLES = ("call_log", "agent_log", "dialer_users", "system_statuses", "campaign_statuses")
 
 #: Reads one table of one tenant, without ``call_center``; raises when the source can't be reached.
-Source = Callable[[str, str], DataFrame]
+#: It is told the day, so that a source can filter its logs before they travel.
+Source = Callable[[str, str, dt.date], DataFrame]
 
 
 def outcomes_path(history_path: str) -> str:
@@ -34,7 +35,7 @@ def outcomes_path(history_path: str) -> str:
 
 
 def _tenant_rows(read: Source, tenant: str, name: str, day: dt.date) -> DataFrame:
-    rows = read(tenant, name)
+    rows = read(tenant, name, day)
     if name in TIME_COLUMN:
         rows = rows.where(in_days(F.col(TIME_COLUMN[name]).cast("timestamp_ntz"), day))
     fields = [f for f in schemas.RAW_TABLES[name].fields if f.name != "call_center"]
@@ -86,7 +87,8 @@ def tenant_source_load(
     :func:`dialmetrics.sources.jdbc.tenant_table` with the tenant's address.
     Columns: ``call_center``, ``outcome`` (``loaded``, ``empty`` or
     ``failed``), ``row_count`` and the source's ``error``. The same rows are
-    kept beside history, see :func:`outcomes_path`.
+    kept beside history, see :func:`outcomes_path`; running a day again
+    replaces those of that day.
     """
     day = as_date(day)
     tenants = sorted(r.call_center for r in active_tenant_names(registry).collect())
@@ -106,5 +108,6 @@ def tenant_source_load(
     _, audit = daily_scorecard_load(spark, sources, registry, history_path, day, failed=errors)
     messages = spark.createDataFrame(list(errors.items()), "call_center string, error string")
     outcomes = audit.where(F.col("outcome") != "excluded").join(messages, "call_center", "left")
-    outcomes.withColumn("log_date", F.lit(day)).write.mode("append").partitionBy("log_date").parquet(outcomes_path(history_path))
+    kept = outcomes.withColumn("log_date", F.lit(day)).write.partitionBy("log_date").mode("overwrite")
+    kept.option("partitionOverwriteMode", "dynamic").parquet(outcomes_path(history_path))
     return outcomes

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialmetrics.functions.dates import as_date, ntz
+from dialmetrics.functions.dates import as_date, hour_start, ntz
 from dialmetrics.operators.metrics import TIME_COLUMNS
 
 #: Weeks of the call log that a forecast looks back on.
@@ -53,6 +53,32 @@ def agent_shifts(agent_log: DataFrame, gap: dt.timedelta = dt.timedelta(hours=4)
     return _join_spans(_join_spans(spans, [*agent, "day"], gap).drop("day"), agent, gap)
 
 
+def peak_concurrent_agents(agent_log: DataFrame) -> DataFrame:
+    """Per tenant and clock hour, the most agents at work at one moment, and the first such moment.
+
+    An agent is at work from a row's time until its five times together have
+    passed, the end excluded. Each agent's rows are merged to spells first and
+    these are cut at full hours, so every hour is counted on its own.
+    """
+    spells = agent_shifts(agent_log, dt.timedelta(0)).where(F.col("shift_end") > F.col("shift_start"))
+    last = F.col("shift_end") - F.expr("INTERVAL '0.000001' SECOND")
+    hours = F.datediff(F.to_date(last), F.to_date("shift_start")) * 24 + F.hour(last) - F.hour("shift_start")
+    pieces = spells.select("call_center", "shift_start", "shift_end", F.explode(F.sequence(F.lit(0), hours)).alias("n"))
+    pieces = pieces.withColumn("window_start", hour_start(F.col("shift_start")) + F.make_dt_interval(hours=F.col("n")))
+    changes = F.array(
+        F.struct(F.greatest("shift_start", "window_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("shift_end").alias("at"), F.lit(-1).alias("change")),
+    )
+    hour = ["call_center", "window_start"]
+    moments = pieces.select(*hour, F.inline(changes)).where(
+        F.col("at") < F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    ).groupBy(*hour, "at").agg(F.sum("change").alias("change"))
+    at_work = moments.withColumn("agents", F.sum("change").over(Window.partitionBy(*hour).orderBy("at")))
+    return at_work.groupBy(*hour).agg(
+        F.max("agents").alias("peak_agents"), F.min_by("at", F.struct(-F.col("agents"), "at")).alias("peak_at")
+    )
+
+
 def call_volume_forecast(call_log: DataFrame, day: dt.date | str, weeks: int = LOOKBACK_WEEKS) -> DataFrame:
     """Expected calls per tenant for each of the 168 hours from ``day``, from earlier calls only.
 

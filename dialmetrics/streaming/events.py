@@ -23,11 +23,6 @@ def event_instant(ts: Column) -> Column:
     return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC"))
 
 
-def hour_start(ts: Column) -> Column:
-    """The zone-less start of the hour of ``ts``."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 def read_log_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """An append-only stream of one log's Parquet files under ``path``, with its declared schema.
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dialmetrics.functions.dates import hour_start
 from dialmetrics.operators.metrics import DROP_CODE
 from dialmetrics.schemas import struct_of
-from dialmetrics.streaming.events import LATENESS, event_instant, hour_start, read_log_stream
+from dialmetrics.streaming.events import LATENESS, event_instant, read_log_stream
 from dialmetrics.streaming.sinks import latest_per_key, write_batch
 
 HOURLY = struct_of("call_center string, window_start timestamp_ntz, calls bigint, drops bigint")

@@ -97,7 +97,8 @@ def test_load_from_sources_skips_the_unreachable(spark, sf0001, scratch):
     loaded = sorted(r.call_center for r in audit.where("outcome = 'loaded'").collect())
     down, broken = loaded[:2]
 
-    def read(tenant, name):
+    def read(tenant, name, day):
+        assert day == dt.date(2024, 2, 29)
         if tenant == down:
             raise ConnectionError("no route to host")
         found = getattr(tables, name).where(F.col("call_center") == tenant).drop("call_center")
@@ -111,3 +112,5 @@ def test_load_from_sources_skips_the_unreachable(spark, sf0001, scratch):
     kept = Counter(tuple(r) for r in rows.collect() if r.call_center not in (down, broken))
     assert Counter(map(tuple, read_history(spark, f"{scratch}/history").collect())) == kept
     assert spark.read.parquet(outcomes_path(f"{scratch}/history")).count() == len(outcomes)
+    tenant_source_load(spark, registry, read, f"{scratch}/history", "2024-02-29")
+    assert spark.read.parquet(outcomes_path(f"{scratch}/history")).count() == len(outcomes)
