@@ -28,6 +28,7 @@ _TYPES: dict[str, DataType] = {
     "float": FloatType(),
     "boolean": BooleanType(),
     "date": DateType(),
+    "array<date>": ArrayType(DateType()),
     "timestamp": TimestampType(),
     "timestamp_ntz": TimestampNTZType(),
     "array<string>": ArrayType(StringType()),

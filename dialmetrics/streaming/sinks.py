@@ -6,12 +6,13 @@ instead of adding to it. Every :data:`FAN`-th batch also writes the current
 rows of the last :data:`FAN` batches as one folder, every ``FAN ** 2``-th those
 of the last ``FAN ** 2``, and so on. Readers take the fewest folders that cover
 all batches: their number grows with the logarithm of the number of batches.
-Per key, the row of the highest batch is the aggregate's current value.
+Per key, the row of the highest batch is the aggregate's current value;
+writers of sums over their own batch only pass :func:`summed` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +37,22 @@ def newest_batch(spark: SparkSession, path: str) -> int:
     step = 1
     while _exists(spark, batch_path(path, step - 1)):
         step *= 2
-    newest = -1
+    last = -1
     while step:
-        if _exists(spark, batch_path(path, newest + step)):
-            newest += step
+        if _exists(spark, batch_path(path, last + step)):
+            last += step
         step //= 2
-    return newest
+    return last
 
 
-def covering_folders(path: str, newest: int) -> list[str]:
-    """The fewest folders that hold the output of all batches up to ``newest``."""
+def covering_folders(path: str, last: int) -> list[str]:
+    """The fewest folders that hold the output of all batches up to ``last``."""
     span = 1
-    while span * FAN <= newest + 1:
+    while span * FAN <= last + 1:
         span *= FAN
     folders, done = [], 0
-    while done <= newest:
-        while done + span > newest + 1:
+    while done <= last:
+        while done + span > last + 1:
             span //= FAN
         done += span
         folders.append(batch_path(path, done - 1, span))
@@ -63,14 +64,25 @@ def _read(spark: SparkSession, path: str, folders: list[str], schema: StructType
     return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
-def _current(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+def newest(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key the row of the highest batch."""
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
+def summed(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """Per key the sums over all batches; a sum without values stays NULL."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys]).select(*schema.fieldNames())
+
+
+#: How the rows of a key from several batches become one.
+Merge = Callable[[DataFrame, StructType, Sequence[str]], DataFrame]
+
+
 def write_batch(
     batch: DataFrame, batch_id: int, path: str, schema: StructType, keys: Sequence[str], group_by: str | None = None,
+    merge: Merge = newest,
 ) -> None:
     """Write one micro-batch's updated rows, replacing a replay, and merge the batches that are due.
 
@@ -89,7 +101,7 @@ def write_batch(
     while (batch_id + 1) % (span * FAN) == 0:
         parts = [batch_path(path, batch_id - i * span, span) for i in range(FAN)]
         span *= FAN
-        write(_current(_read(spark, path, parts, schema), schema, keys), batch_path(path, batch_id, span))
+        write(merge(_read(spark, path, parts, schema), schema, keys), batch_path(path, batch_id, span))
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -100,16 +112,17 @@ def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType
 
 
 def latest_per_key(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], where: F.Column | None = None
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], where: F.Column | None = None,
+    merge: Merge = newest,
 ) -> DataFrame:
-    """Current value per key: the row of the highest batch that updated it.
+    """Current value per key: by default the row of the highest batch that updated it.
 
     Keys compare NULL equal to NULL, as in the aggregation that produced them.
     ``where`` filters rows before the aggregation; on a partition column it
     prunes folders.
     """
-    newest = newest_batch(spark, path)
-    if newest < 0:
+    last = newest_batch(spark, path)
+    if last < 0:
         return spark.createDataFrame([], schema)
-    rows = _read(spark, path, covering_folders(path, newest), schema)
-    return _current(rows if where is None else rows.where(where), schema, keys)
+    rows = _read(spark, path, covering_folders(path, last), schema)
+    return merge(rows if where is None else rows.where(where), schema, keys)

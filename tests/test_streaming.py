@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from dialmetrics.plans.loads import loadable_tenants
 from dialmetrics.plans.scorecard import agent_scorecard
 from dialmetrics.sources.tables import DialerTables, read_dialer_tables, read_export
 from dialmetrics.streaming import history_load, hourly
+from dialmetrics.streaming.late_rows import LOGS, LateRowLoad, late_rows
 from dialmetrics.streaming.scorecard import current_scorecard, start_agent_day_facts
 from tests import fixture
 
@@ -149,3 +151,40 @@ def test_history_waits_for_the_log_that_lags(spark, scratch, sf0001, whole):
         ).awaitTermination()
     out = history_load.finish_streaming_history_load(spark, facts, t, registry, hist)
     assert rows(out) == rows(agent_scorecard(t.restricted_to(loadable_tenants(registry)), None))
+
+
+def _late_by_hand(log, at, wait=dt.timedelta(days=1)):
+    """Late rows per tenant and day of a log in file order, row by row."""
+    newest, found = dt.datetime.min, Counter()
+    for r in log:
+        if r[at]:
+            if newest > dt.datetime.combine(r[at].date(), dt.time()) + dt.timedelta(days=1) + wait:
+                found[r.call_center, r[at].date()] += 1
+            newest = max(newest, r[at])
+    return found
+
+
+@pytest.mark.parametrize("tables, parts", [("sf0001", (1, 4)), ("sf0001", (5, 2)), ("odd", (3, 3))])
+def test_late_rows_are_kept_aside_and_restated(spark, scratch, request, tables, parts):
+    folder = request.getfixturevalue(tables)
+    t, registry = read_dialer_tables(spark, folder), read_export(spark, folder, "registry")
+    load = LateRowLoad(spark, t, registry, f"{scratch}/load", f"{scratch}/history")
+    late = {}
+    rows_of = {}
+    for name, at in LOGS.items():
+        log = read_export(spark, folder, name)
+        rows_of[name] = (log.schema, log.coalesce(1).collect())
+        late[name] = _late_by_hand(rows_of[name][1], at)
+        spark.createDataFrame([], log.schema).write.parquet(f"{scratch}/in/{name}")
+    for step in range(max(parts)):  # the logs arrive in different numbers of parts, and the stream restarts after each
+        for (name, (schema, log)), n in zip(rows_of.items(), parts):
+            part = log[len(log) * step // n : len(log) * (step + 1) // n]
+            if part:
+                spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{name}")
+        load.start(f"{scratch}/in/call_log", f"{scratch}/in/agent_log", f"{scratch}/chk").awaitTermination()
+    active = {r.call_center for r in loadable_tenants(registry).collect()}
+    want = {k: (late["call_log"][k], late["agent_log"][k]) for k in {*late["call_log"], *late["agent_log"]} if k[0] in active}
+    assert want
+    assert {(r.call_center, r.log_date): (r.late_calls, r.late_activity) for r in load.finish().collect()} == want
+    assert late_rows(spark, f"{scratch}/load", "call_log").count() == sum(late["call_log"].values())
+    assert rows(load.history()) == rows(agent_scorecard(t.restricted_to(loadable_tenants(registry)), None))
