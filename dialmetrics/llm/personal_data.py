@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ ACCOUNT_LENGTHS = {
 }
 #: Characters before a match in which context words count.
 CONTEXT_CHARS = 40
+#: Numbers merged at a time, and characters of a text held together, where places are counted.
+RUN, SHEET = 64, 4096
 #: Proposals scoring less are not reported.
 LEAST_SCORE = 0.5
 
@@ -139,40 +140,79 @@ ADDED = (
 KINDS = tuple(dict.fromkeys(p.kind for p in BASE + ADDED))
 
 
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each place of a filled array, its numbers up to there merged; 0 changes nothing.
+
+    Blocks are merged first, so the time stays close to linear.
+    """
+    def merged(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), merge)
+
+    def block(n: Column) -> Column:
+        return F.slice(values, n * RUN + 1, F.lit(RUN))
+
+    def spread(blocks: Column) -> Column:
+        def places(before: Column, n: Column) -> Column:
+            return let(block(n), lambda part: F.transform(part, lambda _, i: merge(before, merged(F.slice(part, F.lit(1), i + 1)))))
+
+        before = F.transform(blocks, lambda _, n: merged(F.slice(blocks, F.lit(1), n)))
+        return F.flatten(F.transform(before, places))
+
+    return let(F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / RUN).cast("int")), lambda n: merged(block(n))), spread)
+
+
+def _sheets(text: Column) -> Column:
+    """A text in parts of :data:`SHEET` characters, in which a place is found fast."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{SHEET}}}"), F.lit(0))
+
+
+def _excerpt(sheets: Column, start: Column, length: Column) -> Column:
+    offset = start % SHEET
+    first, more = F.floor(start / SHEET).cast("int"), F.floor((offset + length) / SHEET).cast("int")
+    return F.substring(F.array_join(F.slice(sheets, first + 1, more + 1), ""), offset + 1, length)
+
+
 def _spans(text: Column, p: Proposal) -> Column:
     """The valid matches of one proposal, in order."""
-    none = F.array().cast(SPAN)
 
     def placed(matches: Column) -> Column:
-        def step(gaps: Column) -> Column:
-            def add(acc: Column, i: Column) -> Column:
-                match = F.get(matches, i)
-                start = acc.at + F.length(F.get(gaps, i))
-                end = start + F.length(match)
+        def found(ends: Column, sheets: Column | None = None) -> Column:
+            def span(match: Column, i: Column) -> Column:
+                end = F.get(ends, i)
+                start = end - F.length(match)
                 score = F.lit(float(p.score))
-                if p.context:
-                    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-                    score = score + F.when(before.rlike(p.context), p.context_score).otherwise(0.0)
-                span = F.struct(F.lit(p.kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-                good = p.valid(match) & (score >= LEAST_SCORE)
-                return F.struct(
-                    end.alias("at"), F.when(good, F.concat(acc.found, F.array(span))).otherwise(acc.found).alias("found")
-                )
+                if sheets is not None:
+                    before = F.least(start, F.lit(CONTEXT_CHARS))
+                    near = _excerpt(sheets, start - before, before).rlike(p.context)
+                    score = score + F.when(near, p.context_score).otherwise(0.0)
+                made = F.struct(F.lit(p.kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+                return F.when(p.valid(match) & (score >= LEAST_SCORE), made)
+
+            return F.filter(F.transform(matches, span), lambda s: s.isNotNull())
 
-            first = F.struct(F.lit(0).alias("at"), none.alias("found"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, add, lambda acc: acc.found)
+        def at(gaps: Column) -> Column:
+            steps = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
+            ends = let(steps, lambda x: _running(x, lambda a, b: a + b))
+            if not p.context:
+                return let(ends, lambda e: found(e))
+            return let(ends, lambda e: let(_sheets(text), lambda sheets: found(e, sheets)))
 
-        return F.when(F.size(matches) == 0, none).otherwise(let(F.split(text, p.pattern, -1), step))
+        return F.when(F.size(matches) == 0, F.array().cast(SPAN)).otherwise(let(F.split(text, p.pattern, -1), at))
 
     return let(F.regexp_extract_all(text, F.lit(p.pattern), F.lit(0)), placed)
 
 
 def _apart(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of ``others`` of their kind."""
-    return F.filter(
-        spans,
-        lambda s: ~F.exists(others, lambda o: (o.kind == s.kind) & (o.start < s.end) & (s.start < o.end)),
-    )
+    """The spans that overlap none of ``others``, which are sorted and don't overlap each other."""
+
+    def free(s: Column) -> Column:
+        halves = F.array(*[F.lit(1 << n) for n in reversed(range(30))])
+        earlier = F.aggregate(  # how many of the others start before the span's end, by halving
+            halves, F.lit(0), lambda n, step: F.when(F.get(others, n + step - 1).start < s.end, n + step).otherwise(n)
+        )
+        return F.coalesce(F.get(others, earlier - 1).end <= s.start, F.lit(True))
+
+    return F.filter(spans, free)
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", into: str = "personal") -> DataFrame:
@@ -183,30 +223,27 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     kind, as :data:`KINDS` lists them, then by start. Null and empty texts
     have none. A column of ``docs`` already called ``into`` is replaced.
     """
-    found = free_name(docs, "_base")
+    found, every, long_number = (free_name(docs, c) for c in ("_base", "_all", "_long_number"))
     whole = F.coalesce(F.col(text), F.lit(""))
     email = F.when(F.contains(whole, F.lit("@")), _spans(whole, BASE[0])).otherwise(F.array().cast(SPAN))
     digits = F.when(whole.rlike("[0-9]"), F.concat(*[_spans(whole, p) for p in BASE[1:]]))
     base = F.concat(email, F.coalesce(digits, F.array().cast(SPAN)))
 
-    def extended(spans: Column, p: Proposal) -> Column:
-        return let(spans, lambda e: F.concat(e, _apart(_spans(whole, p), e)))
-
     def of_kind(spans: Column, kind: str) -> Column:
         return F.array_sort(F.filter(spans, lambda s: s.kind == kind))
 
-    def merged(b: Column) -> Column:
-        every = reduce(extended, ADDED, b)
-        by_kind = let(every, lambda e: F.concat(*[of_kind(e, kind) for kind in KINDS]))
-        return F.struct(b.alias("base"), by_kind.alias("all"))
-
-    plain = F.struct(F.col(found).alias("base"), F.col(found).alias("all"))
-    long_number = whole.rlike(r"[0-9]{4}|[0-9]{3}[\x20.-][0-9]{3}")
-    return (
-        docs.withColumn(found, base)
-        .withColumn(into, F.when(long_number, let(F.col(found), merged)).otherwise(plain))
-        .drop(found)
+    def added(p: Proposal) -> Column:
+        apart = let(of_kind(F.col(every), p.kind), lambda others: _apart(_spans(whole, p), others))
+        return F.when(F.col(long_number), F.concat(every, apart)).otherwise(F.col(every))
+
+    rows = docs.withColumn(found, base).withColumn(every, F.col(found)).withColumn(
+        long_number, whole.rlike(r"[0-9]{4}|[0-9]{3}[\x20.-][0-9]{3}")
     )
+    for p in ADDED:  # a column each: Spark resolves deeply nested lambdas only up to a limit
+        rows = rows.withColumn(every, added(p))
+    by_kind = F.concat(*[of_kind(F.col(every), kind) for kind in KINDS])
+    spans = F.struct(F.col(found).alias("base"), F.when(F.col(long_number), by_kind).otherwise(F.col(every)).alias("all"))
+    return rows.withColumn(into, spans).drop(found, every, long_number)
 
 
 def written(spans: Column) -> Column:
@@ -220,17 +257,17 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.col(text)
 
     def masked(found: Column) -> Column:
-        def add(acc: Column, s: Column) -> Column:
-            start = F.greatest(s.start, acc.at)
-            piece = F.substring(whole, acc.at + 1, start - acc.at)
-            mask = F.concat(F.lit("["), F.upper(s.kind), F.lit("]"))
-            return F.when(s.end <= acc.at, acc).otherwise(
-                F.struct(s.end.alias("at"), F.concat(acc.out, F.array(piece, mask)).alias("out"))
-            )
-
-        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-        tail = lambda acc: F.concat(F.array_join(acc.out, ""), F.substring(whole, acc.at + 1, F.length(whole)))
-        return F.aggregate(found, first, add, tail)
+        def pieces(ends: Column, sheets: Column) -> Column:
+            def piece(s: Column, i: Column) -> Column:
+                done = F.coalesce(F.get(ends, i - 1), F.lit(0))  # of all earlier spans, of other kinds too
+                before = _excerpt(sheets, done, F.greatest(s.start - done, F.lit(0)))
+                return F.when(s.end > done, F.concat(before, F.lit("["), F.upper(s.kind), F.lit("]"))).otherwise("")
+
+            last = F.get(ends, F.size(ends) - 1)
+            return F.concat(F.array_join(F.transform(found, piece), ""), _excerpt(sheets, last, F.length(whole) - last))
+
+        ends = let(F.transform(found, lambda s: s.end), lambda x: _running(x, lambda a, b: F.greatest(a, b)))
+        return let(ends, lambda e: let(_sheets(whole), lambda sheets: pieces(e, sheets)))
 
     by_start = F.sort_array(F.transform(F.col(spans).all, lambda s: F.struct(s.start, s.end, s.kind)))
     hidden = F.when(F.size(F.col(spans).all) > 0, let(by_start, masked)).otherwise(whole)
