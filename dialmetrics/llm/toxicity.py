@@ -25,8 +25,6 @@ from dialmetrics.llm.words import hashed_words
 
 #: Labelled texts that a model is fitted on, at most; those with the least hashed ids are taken.
 SAMPLE = 20_000
-#: Terms that a model keeps, at most: the most significant ones.
-TERMS = 50_000
 #: Byte lengths of the stems that stand in for unlisted words, the longest first.
 STEMS = (6, 5, 4)
 #: Weight of the prior, in texts.
@@ -83,20 +81,21 @@ def word_scores(words, model: Model) -> np.ndarray:
 
 def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last, total)``, in order, by one pass over the positive scores."""
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum at the end
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    # first, last, sum before, sum at the end, and the place of the nearest earlier segment with a lower sum before it
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, before, upto = i, sums[i], sums[i + 1]
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]  # those between start no lower
             if k < 0 or found[k][3] >= upto:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, i, before, upto))
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+        found.append((first, i, before, upto, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def evidence(found: list[tuple[int, int, float]], n_words: int) -> tuple[float, float, float]:
@@ -142,16 +141,17 @@ def _measured(model) -> object:
 
 
 def _once(texts: DataFrame) -> DataFrame:
-    """``texts`` with most near copies left out: of texts that share a least shingle hash, one stays."""
+    """``texts`` with most near copies left out: of texts that share a least shingle hash, that with the least id stays."""
 
     def least(words, seed: int):
         places = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
         return F.array_min(F.transform(places, lambda i: F.xxhash64(F.lit(seed), *[F.get(words, i + k) for k in range(3)])))
 
     keys = let(words_of(F.col("text")), lambda w: F.struct(*[least(w, s).alias(f"k{s}") for s in range(4)]))
-    keyed = texts.select("text", "toxic", keys.alias("key")).select("text", "toxic", "key.*")
+    keyed = texts.select("id", "text", "toxic", keys.alias("key"))
     for seed in range(4):
-        keyed = keyed.dropDuplicates([f"k{seed}"])
+        one = F.min_by(F.struct("id", "text", "toxic", "key"), F.struct("id", F.xxhash64("text")))
+        keyed = keyed.groupBy(F.col(f"key.k{seed}")).agg(one.alias("one")).select("one.*")
     return keyed.select("text", "toxic")
 
 
@@ -172,7 +172,7 @@ def train(
         .orderBy(F.xxhash64("id"), "id").limit(sample)
     )
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    texts = _once(texts.select("text", "toxic")).persist()
+    texts = _once(texts).persist()
     try:
         n_toxic, n_other = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not n_toxic or not n_other:
@@ -189,7 +189,7 @@ def train(
             .where(yes * n_other > no * n_toxic)
             .select("term", odds.alias("log_odds"), surprise.alias("surprise"))
             .where(F.col("surprise") >= SIGNIFICANT)
-            .orderBy(F.desc("surprise"), "term").limit(TERMS).toPandas()
+            .toPandas()  # of at most ``sample`` texts
         )
         terms = listed.term.to_numpy(dtype=np.int64).view(np.uint64)
         order = np.argsort(terms)
@@ -209,7 +209,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "toxici
     passages and the score of a text without evidence. A column already called
     ``into`` is replaced; others pass unchanged.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most TERMS terms
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # the significant terms of a bounded sample
     base = docs if text.lower() == into.lower() else docs.drop(into)
     held = free_name(base, "_text")
     names = base.columns
