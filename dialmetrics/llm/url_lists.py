@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialmetrics.llm.common import free_name
+
 
 def entry_key(entry: Column) -> Column:
     """An entry or URL as ``host/path``: lower-case host, no scheme, user, port, query, fragment or last slash."""
@@ -63,6 +65,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url: str = "url", fe
     already called ``filter`` is replaced.
     """
     base = captures.drop("filter")
+    own_url, own_time, verdict = (free_name(base, c) for c in ("_url", "_time", "_filter"))
     asked = base.select(F.col(url).alias("_u"), F.col(fetched_at).alias("_t")).where("_u is not null and _t is not null").distinct()
     looked_up = asked.select("_u", "_t", F.explode(_lookups(F.col("_u"))).alias("key"))
     active = looked_up.join(validity(changes), "key").where("_t >= since and (until is null or _t < until)")
@@ -70,10 +73,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url: str = "url", fe
         F.struct((~F.col("allow")).alias("blocked"), "list", F.col("key").alias("entry"), "since"),
         F.struct(F.length("key"), "allow", "list"),
     )
-    verdicts = active.groupBy("_u", "_t").agg(strongest.alias("filter"))
-    judged = base.join(verdicts, (base[url] == verdicts["_u"]) & (base[fetched_at] == verdicts["_t"]), "left")
+    verdicts = active.groupBy(F.col("_u").alias(own_url), F.col("_t").alias(own_time)).agg(strongest.alias(verdict))
+    judged = base.join(verdicts, (base[url] == verdicts[own_url]) & (base[fetched_at] == verdicts[own_time]), "left")
     none = F.struct(
         F.lit(False).alias("blocked"), F.lit(None).cast("string").alias("list"),
         F.lit(None).cast("string").alias("entry"), F.lit(None).cast(captures.schema[fetched_at].dataType).alias("since"),
     )
-    return judged.drop("_u", "_t").withColumn("filter", F.coalesce("filter", none))
+    return judged.withColumn("filter", F.coalesce(verdict, none)).drop(own_url, own_time, verdict)
