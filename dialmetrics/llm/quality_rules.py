@@ -19,7 +19,9 @@ from dialmetrics.llm.common import free_name, let, words_of
 WINDOW = 5
 #: Markup-like characters that prose rarely has.
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose function words are listed; texts in others aren't judged by them.
+LANGUAGES = ("en", "fr", "de", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the of and to in is that it for as with was on are by this be at from or an a not have "
     "et la le les de des un une du en que qui dans pour pas sur au par est avec il elle "
@@ -102,12 +104,16 @@ def text_counts(text: Column) -> Column:
     return let(words_of(text), counts)
 
 
-def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, into: str = "quality") -> DataFrame:
+def judge(
+    docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, into: str = "quality", lang: str = "lang",
+) -> DataFrame:
     """``docs`` with a struct column ``into``: the counts, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A text fails the base rule with under 10 words or with over a fifth of its
     words in repeated windows; null and empty texts have no words and fail.
-    Otherwise ``kept`` is the verdict of the whole rule table. Rows are judged
+    Otherwise ``kept`` is the verdict of the whole rule table. If ``docs`` has
+    a column ``lang`` of language codes, rules about stop words pass texts in
+    languages other than :data:`LANGUAGES`; null counts as one of these. Rows are judged
     one by one, so repeated rows get equal verdicts; a column of ``docs``
     already called ``into`` is replaced.
     """
@@ -118,9 +124,15 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
     value |= {n: c.lines[n] for n in ("n_lines", "n_dup_lines")}
     base = (value["n_words"] < 10) | (100 * value["n_repeat_words"] > 20 * value["n_words"])
 
+    listed = F.lit(True)
+    if lang.lower() in (n.lower() for n in docs.columns):
+        code = F.lower(F.regexp_extract(F.col(lang).cast("string"), "^[A-Za-z]+", 0))
+        listed = F.coalesce(code.isin("", *LANGUAGES), F.lit(True))
+
     def broken(rule: Rule) -> Column:
         ratio = (value[rule.count] + rule.slack) / F.greatest(value[rule.per], F.lit(1))
-        return ~ratio.between(rule.low, rule.high)
+        outside = ~ratio.between(rule.low, rule.high)
+        return outside & listed if "n_stop_words" in (rule.count, rule.per) else outside
 
     failed = F.filter(
         F.array(*[F.when(broken(r), F.lit(r.name)) for r in rules], F.lit(None).cast("string")), lambda x: x.isNotNull()

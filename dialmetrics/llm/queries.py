@@ -50,7 +50,7 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and verdict of the quality rules for every document."""
-    judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
     return judged.select("doc_id", *[F.col("quality")[n].alias(n) for n in names])
 
