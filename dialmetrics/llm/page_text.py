@@ -43,7 +43,9 @@ DIFFERENT = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page, up to their end tag.
-UNREAD = frozenset("script style title noscript template iframe textarea svg math object video audio canvas".split())
+UNREAD = frozenset(
+    "script style title noscript template iframe textarea svg object video audio canvas annotation annotation-xml".split()
+)
 #: Elements that start and end a block of text.
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -52,6 +54,7 @@ BLOCK = frozenset(
 #: Elements that an equal one right after them closes.
 CLOSED_BY_NEXT = frozenset("li dd dt tr td th option p".split())
 ASIDE = frozenset("nav footer aside form menu dialog button select search".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark an element as no part of the article.
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr "
@@ -59,11 +62,15 @@ MARKS = frozenset(
     "comment comments reply replies disqus respond share sharing social related recommended newsletter subscribe subscription signup "
     "login search footer contentinfo complementary widget toolbar skip".split()
 )
+#: The words of :data:`MARKS` that also count on a piece of a line, such as a ``<span>``.
+ADVERTS = frozenset("ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion".split())
+#: Words that say nothing about an element but how it is built.
+PLAIN = frozenset("area bar block bottom box container content form inner item items left list outer panel right section top wrap wrapper".split())
 _TAG = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|</?[a-zA-Z!?][^>]*+(?:>|\Z)""",
     re.S,
 )
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[^a-z]+")
 _ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in UNREAD}
 
@@ -80,14 +87,28 @@ class Block:
 def _is_marked(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    return name not in ("html", "body", "article", "main") and _is_named_aside(attributes)
+    return name not in ("html", "body", "article", "main") and _is_named_aside(name, attributes, in_article)
+
 
+def _is_named_aside(name: str, attributes: str, in_article: bool = False) -> bool:
+    """Whether an element's class, role or id says that it is no part of the article.
 
-def _is_named_aside(attributes: str) -> bool:
+    Ids often repeat a heading. So they only count if all their words name
+    parts of a page, on a section at least two, and never on a heading. Within
+    an article, pieces of a line only go as adverts.
+    """
     if not attributes:
         return False
-    values = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not MARKS.isdisjoint(_PARTS.split(values)) if values else False
+    marks = MARKS if name in BLOCK or not in_article else ADVERTS
+    for kind, a, b, c in _NAMED.findall(attributes):
+        words = [w for w in _PARTS.split((a or b or c).lower()) if w]
+        if marks.isdisjoint(words):
+            continue
+        if kind.lower() != "id":
+            return True
+        if name not in HEADINGS and len(words) > (name == "section") and all(w in MARKS or w in PLAIN for w in words):
+            return True
+    return False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -138,6 +159,8 @@ def page_blocks(html: str) -> list[Block]:
                     del open_[i:]
                     break
             continue
+        if name == "svg" and (tag[3] or tag[6] or "").endswith("/"):
+            continue
         if name in UNREAD:
             end = _ENDS[name].search(html, at)
             at = end.start() if end else size
@@ -155,7 +178,7 @@ def page_blocks(html: str) -> list[Block]:
             layout.update(marks)
         if name == container and not article:
             article = at
-            if not _is_named_aside(attributes):
+            if not _is_named_aside(name, attributes):
                 articles[at] = marks
         open_.append((name, article, marks))
     flush()
