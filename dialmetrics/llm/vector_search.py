@@ -1,5 +1,7 @@
 """Exact search for the largest inner products, pruned by a table of distances to pivots.
 
+Distances to the pivots are computed once and stored: each query's own, and
+for every run of neighbouring vectors the least and greatest per pivot.
 Adding one component that fills every vector up to the greatest length turns
 the largest inner product into the smallest distance. The triangle inequality
 over many pivots then bounds what a run of vectors can reach. Runs are
@@ -75,12 +77,21 @@ def _nearest(pivots: np.ndarray, filled: float):
     return run
 
 
-def _blocks(width: int):
-    """Blocks ``(ids, codes)`` of consecutive vectors, as packed arrays."""
+def _blocks(pivots: np.ndarray, filled: float, queries: bool):
+    """Blocks ``(ids, codes, far)`` of consecutive vectors, as packed arrays.
+
+    ``far`` is the pivot table: the distances of each query, or the least and
+    greatest distances within each run of candidates.
+    """
 
     def packed(ids: list[int], codes: list[bytes]) -> pa.RecordBatch:
-        data = [np.array(ids, dtype=np.int64).tobytes()], [_matrix(codes, width).tobytes()]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in data], ["ids", "codes"])
+        vectors = _matrix(codes, pivots.shape[1])
+        far = _distances(vectors, (vectors**2).sum(axis=1), pivots, filled, not queries)
+        if not queries:
+            starts = np.arange(0, len(ids), RUN)
+            far = np.stack([np.minimum.reduceat(far, starts), np.maximum.reduceat(far, starts)])
+        cells = np.array(ids, dtype=np.int64), vectors, far
+        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in cells], ["ids", "codes", "far"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, codes = [], []
@@ -102,13 +113,13 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def _search_pair(q_ids, queries, ids, vectors, pivots, pivot_ids, filled: float, k: int):
-    """Each query's best candidates within one block, by runs in the order of their bounds."""
-    q_norms, norms = (queries**2).sum(axis=1), (vectors**2).sum(axis=1)
-    q_far = _distances(queries, q_norms, pivots, filled, False)
-    far = _distances(vectors, norms, pivots, filled, True)
-    starts = np.arange(0, len(ids), RUN)
-    low, high = np.minimum.reduceat(far, starts), np.maximum.reduceat(far, starts)
+def _search_pair(q_ids, queries, q_far, ids, vectors, ranges, pivots, pivot_ids, filled: float, k: int):
+    """Each query's best candidates within one block, by runs in the order of their bounds.
+
+    ``q_far`` and ``ranges`` are the stored pivot tables of the two blocks.
+    """
+    q_norms = (queries**2).sum(axis=1)
+    starts, (low, high) = np.arange(0, len(ids), RUN), ranges
     bound = np.full((len(queries), len(starts)), -np.inf)
     for p in range(len(pivots)):  # the greatest lower bound of the distance over all pivots
         d = q_far[:, p : p + 1]
@@ -165,23 +176,24 @@ def top_inner_products(
     )
     parts = max(1, min(n // BLOCK, 100_000))
     ordered = ordered.repartitionByRange(parts, "pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
-    pack = _blocks(int(width))
-    candidates = saved(ordered.select("vec_id", "code").mapInArrow(pack, "ids binary, codes binary"), "candidates")
+    packed = "ids binary, codes binary, far binary"
+    candidates = saved(ordered.select("vec_id", "code").mapInArrow(_blocks(pivots, filled, False), packed), "candidates")
     asked = codes.where("is_query").select("vec_id", "code").coalesce(max(1, min(parts // 50, 1000)))
-    queries = saved(asked.mapInArrow(pack, "ids binary, codes binary"), "queries").select(
-        F.xxhash64("ids", "codes").alias("block"), F.col("ids").alias("q_ids"), F.col("codes").alias("q_codes")
+    queries = saved(asked.mapInArrow(_blocks(pivots, filled, True), packed), "queries").select(
+        F.xxhash64("ids", "codes").alias("block"), *[F.col(c).alias(f"q_{c}") for c in ("ids", "codes", "far")]
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(code: pa.Scalar) -> np.ndarray:
-            return np.frombuffer(code.as_buffer()).reshape(-1, int(width))
+        def table(cell: pa.Scalar, *shape: int) -> np.ndarray:
+            return np.frombuffer(cell.as_buffer()).reshape(*shape)
 
         for batch in slices(batches):
             for i in range(batch.num_rows):
-                ids, code, block, q_ids, q_code = (c[i] for c in batch.columns)
+                ids, code, far, block, q_ids, q_code, q_far = (c[i] for c in batch.columns)
                 q_ids, ids = (np.frombuffer(x.as_buffer(), dtype=np.int64) for x in (q_ids, ids))
                 at, found, scores = _search_pair(
-                    q_ids, matrix(q_code), ids, matrix(code), pivots, pivot_ids, filled, k
+                    q_ids, table(q_code, -1, int(width)), table(q_far, -1, len(pivots)),
+                    ids, table(code, -1, int(width)), table(far, 2, -1, len(pivots)), pivots, pivot_ids, filled, k,
                 )
                 columns = [np.full(len(at), block.as_py()), at, q_ids[at], found, scores.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "at", "query_id", "vec_id", "score"])
