@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dialmetrics.llm import page_text, url_lists, vector_search, warc
@@ -136,3 +137,32 @@ def test_top_inner_products(spark):
     few = table.where("vec_id in (0, 1, 2)")
     assert vector_search.top_inner_products(few, F.col("vec_id") == 0).count() == 2
     assert vector_search.top_inner_products(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("html, want", [
+    ('<h2 id="social-effects">Social effects</h2><p>x</p>', "Social effects\nx"),
+    ('<section id="related-work"><h2>Related work</h2></section>', "Related work"),
+    ('<section id="search">Search</section>', "Search"),
+    ('<p>a <span class="comment"># note</span> b</p>', "a # note b"),
+    ('<p>a <span class="ad">buy</span> b</p>', "a\nb"),
+    ('<p>a<svg viewBox="0"/>b</p><p>c</p>', "ab\nc"),
+    ("<p>a<svg><text>drawn</text></svg>b</p>", "ab"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p>", "so x=2 holds"),
+    ('<p>a</p><div id="comments">reader</div><div class="related-posts">more</div><section id="comment-list">me too</section>', "a"),
+])
+def test_article_text_is_kept(html, want):
+    blocks = page_text.page_blocks(f"<body><article>{html}</article></body>")
+    assert "\n".join(b.text for b in blocks if not b.marked) == want
+
+
+def test_url_lists_keep_the_callers_columns(spark):
+    captures = spark.createDataFrame([("http://a.com/x", 5, "u", "t", "f", "k")], "url string, at int, _u string, _t string, _filter string, key string")
+    captures = captures.withColumn("fetched_at", F.timestamp_seconds("at"))
+    changes = spark.createDataFrame([("a.com", "l", False, 1, True)], "entry string, list string, allow boolean, at int, added boolean")
+    changes = changes.withColumn("changed_at", F.timestamp_seconds("at"))
+    judged = url_lists.judge_captures(captures, changes)
+    assert judged.columns == [*captures.columns, "filter"]
+    row = judged.first()
+    assert (row._u, row._t, row._filter, row.key, row.filter.blocked) == ("u", "t", "f", "k", True)
+    assert not url_lists.judge_captures(captures, changes.limit(0)).first().filter.blocked
+    assert url_lists.judge_captures(captures.limit(0), changes).collect() == []

@@ -216,3 +216,58 @@ def test_passages_are_maximal():
 ])
 def test_empty_tables(docs, ranks, apply):
     assert apply(docs.limit(0), ranks).collect() == []
+
+
+def test_stop_words_only_judge_listed_languages(spark):
+    prose = "Вчера вечером большая река медленно поднималась под старым мостом пока рыбаки молча собирали мокрые сети возле берега. "
+    prose += "Утром дети нашли там маленькую лодку, полную листьев, и долго спорили, чья она, хотя никто раньше её здесь никогда не видел. "
+    prose += "К полудню вода спала, торговцы открыли лавки, и город снова зашумел, будто ничего особенного ночью вовсе не случилось."
+    rows = [(1, prose, "ru"), (2, prose, "en"), (3, prose, None), (4, prose, "RU-ru"), (5, "one " * 40, "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {1, 4}
+
+
+def _maximal_segments(scores):
+    """All maximal scoring segments by their definition: the best segment, then those on both sides of it."""
+    best = max(
+        ((sum(scores[i:j]), i, -j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0, 0, 0),
+        key=lambda s: (s[0], s[2] + s[1]),
+    )
+    if best[0] <= 0:
+        return []
+    total, i, j = best[0], best[1], -best[2]
+    right = [(a + j, b + j, t) for a, b, t in _maximal_segments(scores[j:])]
+    return [*_maximal_segments(scores[:i]), (i, j - 1, total), *right]
+
+
+def test_passages_equal_their_definition():
+    draw = np.random.default_rng(4)
+    for n in range(60):
+        scores = draw.normal(-0.1, 1, n % 14)
+        found = toxicity.passages(scores)
+        assert [p[:2] for p in found] == [p[:2] for p in _maximal_segments(scores.tolist())]
+    assert len(toxicity.passages(np.where(np.arange(200_000) % 2, -3.0, 1.0))) == 100_000  # takes moments
+
+
+def test_toxicity_with_repeated_rows_and_taken_names(spark):
+    # made-up texts, also the insults
+    rows = [(i, f"good plain words number {i} about the garden", 1.0, "t") for i in range(40)]
+    rows += [(100 + i, f"vile insult {i} you rotten fool", 2.0, "t") for i in range(40)]
+    docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string, toxicity double, _text string")
+    labels = spark.createDataFrame([(r[0], int(r[0] >= 100)) for r in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    scored = toxicity.score(docs, model)
+    assert scored.columns == ["doc_id", "text", "_text", "toxicity"] and scored.count() == 160
+    assert toxicity.without_toxic(docs, model).columns == docs.columns
+    assert toxicity.score(docs.limit(0), model).collect() == []
+    again = toxicity.train(docs.repartition(7), labels)
+    assert again.terms.tolist() == model.terms.tolist()
+
+
+def test_redacting_many_and_overlapping_spans(spark):
+    # made-up addresses and numbers
+    text = "".join(f"é{i} a{i}@b{i}.org, " for i in range(9000)) + "+1 10.20.30.40 5556"
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert hidden[1].startswith("".join(f"é{i} [EMAIL], " for i in range(9000)))
+    assert "10.20" not in hidden[1] and hidden[2] is None and hidden[3] == ""
