@@ -24,9 +24,12 @@ from dialmetrics.llm.common import free_name, slices
 
 #: How the vocabularies with byte-level ranks split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded words that a worker keeps; it starts afresh beyond that, which bounds its memory.
-KEPT_WORDS = 400_000
-#: Words of up to this many bytes are scanned for the next merge, longer ones keep their pairs in a heap.
+#: Bytes of encoded words that a worker keeps; it starts afresh beyond that, which bounds its memory.
+KEPT_BYTES = 64 << 20
+#: Bytes that a kept word takes beside its own and those of its ids.
+ENTRY_BYTES = 180
+#: Words of up to this many bytes are scanned for the next merge, longer ones keep their pairs in a heap
+#: and are encoded anew in each text.
 SHORT = 64
 
 
@@ -54,18 +57,26 @@ class Coder:
         self.ranks = ranks
         self.pieces = {rank: token for token, rank in ranks.items()}
         self.words: dict[str, bytes] = {}
+        self.kept_bytes = 0
         self.split = regex.compile(SPLIT).findall
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = self.split(text)
-        known = self.words
+        known, long = self.words, []
         for word in set(words).difference(known):
             ids = self.merged(word.encode("utf-8"))
             known[word] = pack(f"<{len(ids)}I", *ids)
+            if len(word) > SHORT:
+                long.append(word)
+            else:
+                self.kept_bytes += ENTRY_BYTES + len(word) + len(known[word])
         ids = b"".join(map(known.__getitem__, words))
-        if len(known) > KEPT_WORDS:
+        for word in long:
+            del known[word]
+        if self.kept_bytes > KEPT_BYTES:
             known.clear()
+            self.kept_bytes = 0
         return ids
 
     def decode(self, ids: bytes) -> bytes:
