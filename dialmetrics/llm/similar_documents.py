@@ -36,8 +36,9 @@ from dialmetrics.llm.words import mixed, shingle_sets
 PERCENT = 80
 #: Cells of the table of shingle counts that orders prefixes; it fits any driver whatever the corpus.
 CELLS = 1 << 16
-#: Bits of the filter that keeps texts without candidates out of the joins; false positives only cost space.
-FILTER_BITS = 1 << 25
+#: Least and most bits of the filter that keeps texts without candidates out of the joins. It has eight bits a pair
+#: between these; false positives only cost space.
+FILTER_BITS = (1 << 25, 1 << 30)
 #: Signature words of 64 bits.
 SIGNATURE = 8
 #: Hubs that the rows of one list are compared with.
@@ -165,11 +166,13 @@ def _verified(pairs: DataFrame, members: DataFrame, rows: DataFrame, percent: in
     pairs = saved(
         pairs.join(ids.toDF("a", "x_id"), "a").join(ids.toDF("b", "y_id"), "b").select("a", "b", "x_id", "y_id"), "pairs"
     )
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    least, most = FILTER_BITS
+    size = min(most, max(least, 1 << (8 * pairs.count()).bit_length()))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(size))
     cells = pairs.select(F.explode(F.array("x_id", "y_id")).alias("doc_id")).select((cell + 1).alias("cell"))  # bitmaps count from 1
     parts = cells.groupBy(F.bitmap_bucket_number("cell").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
-    bitmap = bytearray(FILTER_BITS // 8)
-    for n, bits in parts.collect():  # FILTER_BITS in all
+    bitmap = bytearray(size // 8)
+    for n, bits in parts.collect():  # ``size`` bits in all
         bitmap[(n - 1) * len(bits) : n * len(bits)] = bits
     wanted = rows.sparkSession.sparkContext.broadcast(bytes(bitmap))
     texts = rows.select(cell.cast("int").alias("cell"), "doc_id", "text").mapInArrow(

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,10 @@ from dialmetrics.session import scratch_path
 
 #: Payloads below this many bytes are stored again each time.
 LEAST_REVISIT = 1000
-#: Captures in an archive, at most. An archive is read as a whole by one task.
+#: Captures in an archive, at most. One task reads an archive.
 ARCHIVE_RECORDS = 4000
+#: Bytes of payload in an archive, about: archives of longer pages hold fewer captures.
+ARCHIVE_BYTES = 1 << 28
 #: Captures in a range of the merged index, about.
 RANGE_RECORDS = 250_000
 
@@ -94,15 +96,16 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, page_id: st
     rows = rows.withColumn("record_type", F.when(revisit, "response").otherwise("revisit"))
     rows = rows.sortWithinPartitions("url_key", "captured_at", "page_id")
     record = _record({c: F.col(c) for c in rows.columns})
+    usual = pages.agg(F.avg(F.octet_length(html))).first()[0] or 0
+    most = max(1, min(ARCHIVE_RECORDS, int(ARCHIVE_BYTES / (usual + 1))))
     end = "\r\n\r\n"
-    rows.select(record.alias("value")).write.option("lineSep", end).option("maxRecordsPerFile", ARCHIVE_RECORDS).text(
+    rows.select(record.alias("value")).write.option("lineSep", end).option("maxRecordsPerFile", most).text(
         path, compression="gzip"
     )
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """The records of an archive: offset, headers by lower-case name, content block."""
-    stream = io.BytesIO(data)
+def parse_archive(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """The records of an unpacked archive, one at a time: offset, headers by lower-case name, content block."""
     while True:
         at = stream.tell()
         version = stream.readline()
@@ -134,7 +137,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 rows = []
-                for at, head, block in parse_archive(gzip.decompress(content.as_buffer())):
+                for at, head, block in parse_archive(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer()))):
                     length, payload = read_payload(block)
                     digest = head["warc-payload-digest"].removeprefix("sha1:")
                     stored = head["warc-type"] == "response"
