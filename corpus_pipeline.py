@@ -33,8 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the kind of personal data in the place of each span and ``n_chars`` to match."""
+    """All documents, with the kind of personal data in the place of each span and ``n_chars``, if given, to match."""
     redacted = personal_data.redact(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
