@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialmetrics.operators.key_filter import with_possible_match
 from dialmetrics.operators.metrics import TIME_COLUMNS
 from dialmetrics.operators.windows import day_window
 
@@ -45,12 +46,12 @@ def unmapped_status_codes(
 def duplicate_rows(log: DataFrame, ts_col: str, source: str) -> DataFrame:
     """Groups of fully equal rows (NULL equal to NULL) per tenant and day of one log.
 
-    Rows are counted by a hash first; only those whose hash occurs twice are
+    Rows are counted by a hash first; only those whose hash may occur twice are
     compared in full, so most rows never leave their scan at full width.
     """
     hashed = log.withColumn("_hash", F.xxhash64(*log.columns))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_hash")
-    candidates = hashed.join(repeated, "_hash", "left_semi")
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    candidates = with_possible_match(hashed, repeated, ["_hash"], "_repeated").where("_repeated")
     copies = candidates.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return copies.groupBy("call_center", F.to_date(ts_col).alias("log_date")).agg(
         F.count(F.lit(1)).alias("groups"),
