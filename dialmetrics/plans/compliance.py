@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialmetrics.operators.key_filter import with_possible_match
 from dialmetrics.operators.metrics import DROP_CODE
 from dialmetrics.operators.statuses import human_answered_codes
 from dialmetrics.operators.windows import day_window
@@ -94,6 +97,35 @@ def write_do_not_call_list(spark: SparkSession, call_log: DataFrame, path: str)
     return spark.read.schema(listed.schema).parquet(path)
 
 
+#: Columns that tell whose a log row is: its lead or, for a call without one, its number.
+_OWNER = ["call_center", "_lead", "_number"]
+
+
+def _owners_to_erase(call_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The leads and numbers of people who asked to be forgotten.
+
+    A call to a requested number makes its lead the person's, so numbers only
+    tell for calls without a lead.
+    """
+    numbers = requests.select("call_center", "phone_number").dropna().distinct()
+    leads = call_log.join(numbers, ["call_center", "phone_number"], "left_semi").select("call_center", "lead_id").dropna().distinct()
+    return leads.select("call_center", F.col("lead_id").alias("_lead"), F.lit(None).cast("string").alias("_number")).unionByName(
+        numbers.select("call_center", F.lit(None).cast("bigint").alias("_lead"), F.col("phone_number").alias("_number"))
+    )
+
+
+def _without_personal_data(log: DataFrame, owners: DataFrame) -> DataFrame:
+    """``log`` with the personal columns of the owners' rows blanked; only rows that may be theirs are moved to be compared."""
+    number = F.when(F.col("lead_id").isNull(), F.col("phone_number")) if "phone_number" in log.columns else F.lit(None).cast("string")
+    keyed = with_possible_match(log.withColumns({"_lead": F.col("lead_id"), "_number": number}), owners, _OWNER, "_possible")
+    marks = owners.select(*[F.col(c).alias(f"_their{c}") for c in _OWNER], F.lit(True).alias("_theirs"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_their{c}")) for c in _OWNER])
+    compared = keyed.where("_possible").join(marks, same, "left").select(
+        *[F.when(F.col("_theirs").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in log.columns]
+    )
+    return keyed.where(~F.col("_possible")).select(*log.columns).unionByName(compared)
+
+
 def erase_personal_data(call_log: DataFrame, agent_log: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both logs without the number, lead and comments of people who asked to be forgotten.
 
@@ -101,19 +133,8 @@ def erase_personal_data(call_log: DataFrame, agent_log: DataFrame, requests: Dat
     those of calls to the number; rows with the number or one of the leads are
     blanked in these columns and stay otherwise as they are.
     """
-    numbers = requests.select("call_center", "phone_number").dropna().distinct().withColumn("asked", F.lit(True))
-    leads = call_log.join(numbers, ["call_center", "phone_number"], "left_semi").select("call_center", "lead_id")
-    leads = leads.dropna().distinct().withColumn("theirs", F.lit(True))
-
-    def blanked(log: DataFrame, found: DataFrame, marks: list[str]) -> DataFrame:
-        personal = F.coalesce(*marks, F.lit(False))
-        return found.select(
-            *[F.when(~personal, F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in log.columns]
-        )
-
-    calls = call_log.join(numbers, ["call_center", "phone_number"], "left").join(leads, ["call_center", "lead_id"], "left")
-    activity = agent_log.join(leads, ["call_center", "lead_id"], "left")
-    return blanked(call_log, calls, ["asked", "theirs"]), blanked(agent_log, activity, ["theirs"])
+    owners = _owners_to_erase(call_log, requests)
+    return _without_personal_data(call_log, owners), _without_personal_data(agent_log, owners)
 
 
 def write_erased_logs(
@@ -121,8 +142,13 @@ def write_erased_logs(
 ) -> tuple[DataFrame, DataFrame]:
     """Write both logs after :func:`erase_personal_data` in full to new tables under ``target`` and read them back."""
     written = []
-    for name, log in zip(("call_log", "agent_log"), erase_personal_data(call_log, agent_log, requests)):
-        path = f"{target.rstrip('/')}/{name}.parquet"
-        log.write.mode("errorifexists").parquet(path)
-        written.append(spark.read.schema(log.schema).parquet(path))
+    owners = _owners_to_erase(call_log, requests).persist()  # not a checkpoint, whose files would outlive the erasure
+    try:
+        for name, log in (("call_log", call_log), ("agent_log", agent_log)):
+            path = f"{target.rstrip('/')}/{name}.parquet"
+            erased = _without_personal_data(log, owners)
+            erased.write.mode("errorifexists").parquet(path)
+            written.append(spark.read.schema(erased.schema).parquet(path))
+    finally:
+        owners.unpersist()
     return written[0], written[1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialmetrics.operators.key_filter import with_possible_match
 from dialmetrics.operators.quality import duplicate_rows
+from dialmetrics.plans.compliance import erase_personal_data
 from dialmetrics.sources.tables import read_export
 from tests.test_plan_shape import formatted_plan
 
@@ -42,3 +43,9 @@ def test_no_match_is_lost_and_few_others_pass(spark):
 def test_repeats_are_found_without_moving_all_rows(spark, sf001, large_joins):
     moved = wide_exchanges(duplicate_rows(read_export(spark, sf001, "call_log"), "call_date", "call_log"))
     assert not [n for n in moved if "hashpartitioning(_hash" in n]
+
+
+def test_erasure_moves_rows_once_at_most(spark, sf001, large_joins):
+    calls, activity = (read_export(spark, sf001, name) for name in ("call_log", "agent_log"))
+    asked = calls.where("status = 'DNC'").select("call_center", "phone_number")
+    assert len(wide_exchanges(erase_personal_data(calls, activity, asked)[0])) == 1
