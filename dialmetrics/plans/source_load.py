@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmetrics import schemas
@@ -24,8 +26,12 @@ from dialmetrics.sources.tables import DialerTables
 
 SOURCE_TABLES = ("call_log", "agent_log", "dialer_users", "system_statuses", "campaign_statuses")
 
+#: Batches of tenants copied side by side. Planning many small reads keeps one core busy, not the cluster.
+BATCHES_AT_ONCE = 8
+
 #: Reads one table of one tenant, without ``call_center``; raises when the source can't be reached.
 #: It is told the day, so that a source can filter its logs before they travel.
+#: Several threads call it at once.
 Source = Callable[[str, str, dt.date], DataFrame]
 
 
@@ -34,12 +40,17 @@ def outcomes_path(history_path: str) -> str:
     return f"{history_path.rstrip('/')}_source_outcomes"
 
 
-def _tenant_rows(read: Source, tenant: str, name: str, day: dt.date) -> DataFrame:
-    rows = read(tenant, name, day)
-    if name in TIME_COLUMN:
-        rows = rows.where(in_days(F.col(TIME_COLUMN[name]).cast("timestamp_ntz"), day))
+def _layout(name: str, day: dt.date) -> tuple[Column | None, list[Column]]:
+    """The day filter of a table, if it is a log, and its columns but the tenant's in their declared types."""
     fields = [f for f in schemas.RAW_TABLES[name].fields if f.name != "call_center"]
-    return rows.select(F.lit(tenant).alias("call_center"), *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    of_day = in_days(F.col(TIME_COLUMN[name]).cast("timestamp_ntz"), day) if name in TIME_COLUMN else None
+    return of_day, [F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all parts, joined in halves: a chain would be analysed again from its start for every part."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
 
 
 def _message(err: Exception) -> str:
@@ -52,11 +63,18 @@ def _stage(spark: SparkSession, read: Source, tenants: list[str], day: dt.date)
     When a copy breaks off, its folder is left out and the tenants are tried
     one by one, so only the one at fault is lost.
     """
+    layouts = {name: _layout(name, day) for name in SOURCE_TABLES}
+
+    def rows_of(tenant: str, name: str) -> DataFrame:
+        of_day, columns = layouts[name]
+        rows = read(tenant, name, day)
+        return (rows if of_day is None else rows.where(of_day)).select(F.lit(tenant).alias("call_center"), *columns)
+
     parts: dict[str, list[DataFrame]] = {}
     failed = {}
     for tenant in tenants:
         try:
-            parts[tenant] = [_tenant_rows(read, tenant, name, day) for name in SOURCE_TABLES]
+            parts[tenant] = [rows_of(tenant, name) for name in SOURCE_TABLES]
         except Exception as err:  # whatever the source raises is the tenant's outcome
             failed[tenant] = _message(err)
     if not parts:
@@ -64,7 +82,8 @@ def _stage(spark: SparkSession, read: Source, tenants: list[str], day: dt.date)
     folder = scratch_path(spark, "tenant-sources")
     try:
         for name, *rows in zip(SOURCE_TABLES, *parts.values(), strict=True):
-            reduce(DataFrame.unionByName, rows).write.parquet(f"{folder}/{name}")
+            # a task per core, not one per tenant: tenants' days are small
+            _union(rows).coalesce(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/{name}")
     except Exception as err:
         if len(parts) == 1:
             return [], failed | {tenant: _message(err) for tenant in parts}
@@ -94,10 +113,12 @@ def tenant_source_load(
     tenants = sorted(r.call_center for r in active_tenant_names(registry).collect())
     folders: list[str] = []
     errors: dict[str, str] = {}
-    for at in range(0, len(tenants), tenants_per_batch):
-        staged, failed = _stage(spark, read, tenants[at : at + tenants_per_batch], day)
-        folders += staged
-        errors |= failed
+    batches = [tenants[at : at + tenants_per_batch] for at in range(0, len(tenants), tenants_per_batch)]
+    with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
+        stage = inheritable_thread_target(spark)(lambda batch: _stage(spark, read, batch, day))
+        for staged, failed in pool.map(stage, batches):
+            folders += staged
+            errors |= failed
 
     def table(name: str) -> DataFrame:
         if not folders:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import os
 from collections import Counter
 
@@ -13,6 +14,7 @@ from dialmetrics import jobs, schemas
 from dialmetrics.plans import scorecard as plans_mod
 from dialmetrics.plans.account_history import account_history
 from dialmetrics.plans.loads import daily_scorecard_load
+from dialmetrics.operators.tenants import active_tenant_names
 from dialmetrics.plans.source_load import outcomes_path, tenant_source_load
 from dialmetrics.plans.staffing import agent_shifts, call_volume_forecast
 from dialmetrics.sinks.history import read_history
@@ -114,3 +116,18 @@ def test_load_from_sources_skips_the_unreachable(spark, sf0001, scratch):
     assert spark.read.parquet(outcomes_path(f"{scratch}/history")).count() == len(outcomes)
     tenant_source_load(spark, registry, read, f"{scratch}/history", "2024-02-29")
     assert spark.read.parquet(outcomes_path(f"{scratch}/history")).count() == len(outcomes)
+
+
+def test_batches_of_tenants_are_read_side_by_side(spark, scratch, sf001):
+    registry = read_export(spark, sf001, "registry")
+    tenants = [r.call_center for r in active_tenant_names(registry).where("call_center != ''").limit(2).collect()]
+    both = threading.Barrier(len(tenants))
+
+    def read(tenant, name, day):
+        both.wait(timeout=60)  # breaks, and the tenant fails, unless the other one is being read too
+        return read_export(spark, sf001, name).where(F.col("call_center") == tenant).drop("call_center")
+
+    listed = registry.where(F.col("pr").isin(tenants))
+    outcomes = tenant_source_load(spark, listed, read, f"{scratch}/history", "2024-02-29", tenants_per_batch=1).collect()
+    assert sorted(r.call_center for r in outcomes) == sorted(tenants)
+    assert {r.error for r in outcomes} == {None}
