@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmetrics.schemas import HISTORY_PARTITIONS, SCORECARD, SCORECARD_COLUMNS, SCORECARD_KEY
-from dialmetrics.session import checkpoint_root
+from dialmetrics.session import checkpoint_root, path_exists
 
 _JDBC_TYPES = {
     "total_calls": "int", "human_answered_calls": "int", "drop_calls": "int", "booked_calls": "int",
@@ -52,14 +52,8 @@ def _writer(rows: DataFrame):
 
 
 def history_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` already holds a history table (any Parquet files)."""
-    try:
-        spark.read.schema(SCORECARD).parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    """Whether ``path`` already holds a history table. Its folders, one per tenant and day, aren't listed for that."""
+    return path_exists(spark, path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

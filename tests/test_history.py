@@ -152,3 +152,13 @@ def test_dedup_rewrites_only_tenant_days_with_repeats(spark, scratch):
     assert not {f for f in before if f[0]} & after
     history.dedup_history(spark, path)
     assert files() == after
+
+
+def test_history_is_found_without_listing_its_folders(spark, scratch):
+    spark.range(40).selectExpr("id", "id AS day").write.partitionBy("day").parquet(f"{scratch}/many")
+    spark.sparkContext.setJobGroup("looking", "")
+    try:
+        assert history.history_exists(spark, f"{scratch}/many") and not history.history_exists(spark, f"{scratch}/none")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("looking")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
