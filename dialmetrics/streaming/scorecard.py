@@ -89,8 +89,7 @@ def start_agent_day_facts(
 ) -> StreamingQuery:
     """Start the aggregation of both log streams into ``facts_path``.
 
-    Facts are written per batch and day, one file per day (a day's updated
-    keys are bounded by its agents). The table of days seen so far goes to
+    Facts are written per batch and day. The table of days seen so far goes to
     :func:`progress_path`; each batch reads it as the one before left it.
     Progress (offsets and
     state) is saved under ``checkpoint_path``, so a restarted query resumes

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialmetrics.session import path_exists
+
 #: Folders that are merged into one.
 FAN = 8
 
@@ -27,19 +29,14 @@ def batch_path(path: str, batch_id: int, span: int = 1) -> str:
     return f"{path.rstrip('/')}/span={span}/batch_id={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def newest_batch(spark: SparkSession, path: str) -> int:
     """The number of the last micro-batch written under ``path``, or -1; batches are numbered without gaps from 0."""
     step = 1
-    while _exists(spark, batch_path(path, step - 1)):
+    while path_exists(spark, batch_path(path, step - 1)):
         step *= 2
     last = -1
     while step:
-        if _exists(spark, batch_path(path, last + step)):
+        if path_exists(spark, batch_path(path, last + step)):
             last += step
         step //= 2
     return last
@@ -88,12 +85,15 @@ def write_batch(
 
     ``schema`` lists the columns and ``keys`` those that identify a row. With
     ``group_by``, rows lie in a folder per value of that column (for example
-    per day), so readers that need few values skip the rest.
+    per day), so readers that need few values skip the rest. They are then dealt
+    to a task per core by their keys; without it they are few and go to one file.
     """
     spark = batch.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if group_by else 1
 
     def write(rows: DataFrame, folder: str) -> None:
-        writer = (rows.repartition(group_by) if group_by else rows.coalesce(1)).write.mode("overwrite")
+        # not coalesce(), which would also compute the rows in as few tasks
+        writer = rows.repartition(tasks, *keys).write.mode("overwrite")
         (writer.partitionBy(group_by) if group_by else writer).option("partitionOverwriteMode", "static").parquet(folder)
 
     write(batch, batch_path(path, batch_id))

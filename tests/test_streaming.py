@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dialmetrics.plans.loads import loadable_tenants
 from dialmetrics.plans.scorecard import agent_scorecard
+from dialmetrics.schemas import struct_of
 from dialmetrics.sources.tables import DialerTables, read_dialer_tables, read_export
 from dialmetrics.streaming import history_load, hourly
 from dialmetrics.streaming.late_rows import LOGS, LateRowLoad, late_rows
 from dialmetrics.streaming.scorecard import current_scorecard, start_agent_day_facts
+from dialmetrics.streaming.sinks import batch_path, write_batch
 from tests import fixture
 
 
@@ -188,3 +190,11 @@ def test_late_rows_are_kept_aside_and_restated(spark, scratch, request, tables,
     assert {(r.call_center, r.log_date): (r.late_calls, r.late_activity) for r in load.finish().collect()} == want
     assert late_rows(spark, f"{scratch}/load", "call_log").count() == sum(late["call_log"].values())
     assert rows(load.history()) == rows(agent_scorecard(t.restricted_to(loadable_tenants(registry)), None))
+
+
+def test_a_day_is_written_by_several_tasks(spark, scratch):
+    schema = struct_of("day int, agent bigint, calls bigint")
+    batch = spark.range(1000).selectExpr("1 AS day", "id AS agent", "id AS calls")
+    write_batch(batch, 0, f"{scratch}/facts", schema, ["day", "agent"], group_by="day")
+    written = spark.read.parquet(batch_path(f"{scratch}/facts", 0))
+    assert written.count() == 1000 and len(written.inputFiles()) > 1
