@@ -118,7 +118,7 @@ class LateRowLoad:
                 last = (state[log] - self.wait - dt.timedelta(microseconds=1)).date() - dt.timedelta(days=1)
                 before = before | ((F.col("log") == log) & (F.col("log_date") <= F.lit(last)))
         late = before | (F.col("place") > F.col("closed_at"))
-        return rows.join(closed, ["log", "log_date"], "left").withColumn("late", F.coalesce(late, F.lit(False)))
+        return rows.join(F.broadcast(closed), ["log", "log_date"], "left").withColumn("late", F.coalesce(late, F.lit(False)))
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         state = self._state(batch_id - 1)
