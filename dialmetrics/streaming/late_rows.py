@@ -109,7 +109,11 @@ class LateRowLoad:
         days = rows.select("log", F.explode(F.array(
             F.struct(F.col("log_date").alias("day"), F.lit(None).cast(rows.schema["place"].dataType).alias("place")),
             F.struct(F.col("closes").alias("day"), "place"),
-        )).alias("d")).where("d.day is not null").groupBy("log", "d.day").agg(F.min("d.place").alias("place"))
+        )).alias("d")).where("d.day is not null")
+        # first per file, by row numbers alone: the least of whole places would need all rows sorted
+        *file, row = rows.schema["place"].dataType.fieldNames()
+        files = days.groupBy("log", "d.day", *[f"d.place.{c}" for c in file]).agg(F.min(f"d.place.{row}").alias(row))
+        days = files.groupBy("log", "day").agg(F.min(F.when(F.col(row).isNotNull(), F.struct(*file, row))).alias("place"))
         later = Window.partitionBy("log").orderBy(F.desc("day"))  # a row per day of the batch
         closed = days.select("log", F.col("day").alias("log_date"), F.min("place").over(later).alias("closed_at"))
         before = F.lit(False)

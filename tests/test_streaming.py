@@ -198,3 +198,13 @@ def test_a_day_is_written_by_several_tasks(spark, scratch):
     write_batch(batch, 0, f"{scratch}/facts", schema, ["day", "agent"], group_by="day")
     written = spark.read.parquet(batch_path(f"{scratch}/facts", 0))
     assert written.count() == 1000 and len(written.inputFiles()) > 1
+
+
+def test_late_rows_are_found_without_sorting_the_batch(spark, scratch, sf0001):
+    load = LateRowLoad(spark, read_dialer_tables(spark, sf0001), read_export(spark, sf0001, "registry"), f"{scratch}/load", f"{scratch}/history")
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("place")
+    rows = read_export(spark, sf0001, "call_log").select(F.lit("call_log").alias("log"), place, F.col("call_date").alias("at"))
+    marked = load._mark_late(rows, {"call_log": None, "agent_log": None})
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert "HashAggregate(" in aggregates[-1]  # the one that takes the rows
