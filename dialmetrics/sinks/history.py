@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmetrics.schemas import HISTORY_PARTITIONS, SCORECARD, SCORECARD_COLUMNS, SCORECARD_KEY
-from dialmetrics.session import checkpoint_root, path_exists
+from dialmetrics.session import checkpoint_root, path_exists, session_conf
 
 _JDBC_TYPES = {
     "total_calls": "int", "human_answered_calls": "int", "drop_calls": "int", "booked_calls": "int",
@@ -62,10 +62,17 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     Partition values are read with their declared types. A tenant named
     ``''`` is stored as Spark's default partition and read back as ``''``.
     Blank rows, which mark emptied tenant-days, have no counts and are left out.
+
+    All folders are listed by one job with a task per core. By default Spark
+    would run a job per day with a task per tenant, which takes longer than
+    reading the rows once there are thousands of tenants.
     """
     if not history_exists(spark, path):
         return spark.createDataFrame([], SCORECARD)
-    df = spark.read.schema(SCORECARD).option("basePath", path).parquet(path).where(F.col("total_calls").isNotNull())
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    with session_conf(spark, {f"{listing}.threshold": "1", f"{listing}.parallelism": str(spark.sparkContext.defaultParallelism)}):
+        df = spark.read.schema(SCORECARD).option("basePath", path).parquet(path)
+    df = df.where(F.col("total_calls").isNotNull())
     return df.withColumn("call_center", F.coalesce(F.col("call_center"), F.lit(""))).select(*SCORECARD_COLUMNS)
 
 

@@ -19,8 +19,9 @@ LATENESS = "3 days"
 
 def event_instant(ts: Column) -> Column:
     """The ``timestamp`` instant whose UTC wall clock equals the zone-less ``ts``."""
-    seconds = (F.second(ts) + F.date_format(ts, "SSSSSS").cast("decimal(8,0)") / F.lit(1000000)).cast("decimal(8,6)")
-    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC"))
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)  # with its fraction
+    return F.timestamp_micros(minutes * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
 def read_log_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

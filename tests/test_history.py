@@ -162,3 +162,20 @@ def test_history_is_found_without_listing_its_folders(spark, scratch):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("looking")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_listing_history_takes_few_tasks_however_many_tenants_there_are(spark, scratch):
+    tenants = spark.range(80).selectExpr("concat('t', id) AS call_center", "explode(array(date'2024-01-15', date'2024-01-16')) AS log_date")
+    rows = tenants.selectExpr("*", "'1' AS agent_id", "'A' AS full_name", *[f"1 AS {c}" for c in history.SCORECARD_COLUMNS if c not in (
+        "call_center", "log_date", "agent_id", "full_name"
+    )])
+    history.append_history(rows, f"{scratch}/history")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        found = history.read_history(spark, f"{scratch}/history")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert sum(status.getStageInfo(s).numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert found.count() == 160

@@ -208,3 +208,13 @@ def test_late_rows_are_found_without_sorting_the_batch(spark, scratch, sf0001):
     plan = marked._jdf.queryExecution().executedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
     assert "HashAggregate(" in aggregates[-1]  # the one that takes the rows
+
+
+def test_event_instants_keep_the_wall_clock(spark):
+    from dialmetrics.streaming.events import event_instant
+
+    times = ["2024-03-10 02:30:59.123456", "1969-12-31 23:59:59.999999", "0099-02-28 00:00:00", "9999-12-31 12:34:56.5"]
+    got = spark.createDataFrame([(x,) for x in times], "at string").select(
+        event_instant(F.col("at").cast("timestamp_ntz")).alias("found"), F.expr("timestamp(at || 'Z')").alias("want")
+    )
+    assert got.where("found <=> want").count() == len(times)
